@@ -68,3 +68,50 @@ def stage(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
 def keep(df: DataFrame) -> DataFrame:
     """Persist a table reused by several actions in the same job (memory, spilling to disk)."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _input_signature(spark: SparkSession, data_dir: str) -> str:
+    """Paths, sizes and modification times of the files under ``data_dir``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
+def stage_key(spark: SparkSession, name: str, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> str:
+    import hashlib
+
+    h = hashlib.sha256(f"{name}|{_input_signature(spark, data_dir)}|{cfg!r}".encode()).hexdigest()[:20]
+    return f"{work_dir(spark)}/stages/{name}-{h}"
+
+
+def stage_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def staged_table(spark: SparkSession, name: str, data_dir: str, build, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The output of an expensive stage, computed once per input version and configuration.
+
+    The table is written under the work folder with a key made of the stage name, the input files'
+    sizes and modification times, and the configuration.  A later job (or a rerun after a failure)
+    with the same inputs reads it instead of recomputing it.
+    """
+    path = stage_key(spark, name, data_dir, cfg)
+    if not stage_exists(spark, path):
+        df = build()
+        tmp = f"{path}.part-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(tmp)
+        jvm = spark.sparkContext._jvm
+        src = jvm.org.apache.hadoop.fs.Path(tmp)
+        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(path)):
+            if not stage_exists(spark, path):
+                raise RuntimeError(f"could not publish stage {path}")
+    return spark.read.parquet(path)
