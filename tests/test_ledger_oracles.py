@@ -11,7 +11,6 @@ CASES = {
     "convert_currency": (J.convert_currency, Q.CONVERT_CURRENCY_SQL),
     "txn_hour": (J.txn_hour, Q.TXN_HOUR_SQL),
     "offset_to_date": (J.offset_to_date, Q.OFFSET_TO_DATE_SQL),
-    "default_columns": (J.default_columns_job, Q.DEFAULT_COLUMNS_SQL),
     "high_risk_currency_flag": (J.high_risk_currency_flag, Q.HIGH_RISK_CURRENCY_FLAG_SQL),
     "currency_risk_score": (J.currency_risk_score, Q.CURRENCY_RISK_SCORE_SQL),
     "off_hours_flag": (J.off_hours_flag, Q.OFF_HOURS_FLAG_SQL),

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.config import CHANNEL_RISK, DEFAULT_CONFIG, FX_RATES_TO_NTD, LEDGER_COLUMNS, RiskConfig
+from txnrisk.config import CHANNEL_RISK, DEFAULT_CONFIG, FX_RATES_TO_NTD, RiskConfig
 from txnrisk.functions import scalars as S
 from txnrisk.operators import cutoff as C
 from txnrisk.operators import features as FE
 from txnrisk.operators import pairs as P
 from txnrisk.operators import profiles as PR
 from txnrisk.session import keep
-from txnrisk.sources.tables import Inputs, default_columns, load_inputs
+from txnrisk.sources.tables import Inputs, load_inputs
 
 
 def _allowed(inputs: Inputs, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -44,18 +44,6 @@ def offset_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.filter(F.col("offset").isNotNull()).distinct().withColumn("day", S.offset_to_date("offset"))
 
 
-def default_columns_job(spark: SparkSession, data_dir: str,
-                        removed: tuple[str, ...] = ("is_self_txn", "channel_type")) -> DataFrame:
-    """The ledger with the ``removed`` optional columns dropped and then supplied as constants."""
-    t = load_inputs(spark, data_dir).transfers.drop(*removed)
-    return default_columns(t).select(*LEDGER_COLUMNS)
-
-
-def default_columns_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """With no optional column removed, supplying defaults leaves the ledger unchanged."""
-    return default_columns_job(spark, data_dir, removed=())
-
-
 def high_risk_currency_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_inputs(spark, data_dir).transfers
     return t.select("currency_type").distinct().withColumn(

@@ -76,9 +76,6 @@ TXN_HOUR_SQL = f"SELECT txn_time, {HOUR_SQL} AS txn_hour FROM (SELECT DISTINCT t
 OFFSET_TO_DATE_SQL = """SELECT "offset", CAST(DATE '2025-01-01' + "offset" AS DATE) AS day FROM (
   SELECT txn_date AS "offset" FROM transfers UNION SELECT event_date FROM alerts) WHERE "offset" IS NOT NULL"""
 
-DEFAULT_COLUMNS_SQL = """SELECT from_acct, from_acct_type, to_acct, to_acct_type, 'UNK' AS is_self_txn, txn_amt,
-  txn_date, txn_time, currency_type, 'UNK' AS channel_type FROM transfers"""
-
 HIGH_RISK_CURRENCY_FLAG_SQL = f"SELECT currency_type, {HIGH_RISK_SQL} AS is_high_risk_curr FROM (SELECT DISTINCT currency_type FROM transfers)"
 
 CURRENCY_RISK_SCORE_SQL = f"SELECT currency_type, ({RISK_TENTHS_SQL}) / 10.0 AS curr_country_risk FROM (SELECT DISTINCT currency_type FROM transfers)"

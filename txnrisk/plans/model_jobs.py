@@ -129,7 +129,13 @@ def fit_detector(features: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> Fitte
     design = keep(M.assemble(features, columns).select("acct", "label", "features"))
     split = keep(M.stratified_split(features.select("acct", "label"), cfg))
     weight = M.class_weight(split)
-    model = M.train_classifier(M.weighted_training_rows(design, split, weight), cfg)
+    n = design.count()
+    # Trees are grown level by level, one Spark job per level; small tables train faster in few
+    # partitions, large ones keep about 200k rows per task.
+    parts = max(1, min(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")) * 4,
+                       -(-n // 200_000)))
+    train = M.weighted_training_rows(design, split, weight).repartition(parts)
+    model = M.train_classifier(train, cfg)
     return FittedDetector(model, columns, design, split, weight)
 
 
@@ -154,30 +160,11 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.assemble(f, cols).select("acct", "label", vector_to_array("features").alias("features"))
 
 
-def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature importances of the fitted boosted trees, with the tree count."""
-    fit = fit_detector(full_features(load_inputs(spark, data_dir)))
-    imp = fit.model.featureImportances.toArray().tolist()
-    rows = [(i, c, float(v), fit.model.getNumTrees) for i, (c, v) in enumerate(zip(fit.columns, imp))]
-    return spark.createDataFrame(rows, "position int, feature string, importance double, trees int")
-
-
-def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = load_inputs(spark, data_dir)
-    f = full_features(i)
-    fit = fit_detector(f)
-    return scoring_scores(fit, i.score_list, f)
-
-
-def quality_of(fit: FittedDetector) -> DataFrame:
-    val = validation_scores(fit)
+def quality_from_scores(val: DataFrame) -> DataFrame:
+    """Validation rows, positives, base rate, average precision and best F1 of ``(label, score)``."""
     curve = T.pr_curve(val)
     counts = val.agg(F.count(F.lit(1)).alias("val_rows"), F.count_if(F.col("label") == 1).alias("val_positives"))
     return counts.crossJoin(T.curve_summary(curve)).select(
         F.col("val_rows").cast("bigint"), F.col("val_positives").cast("bigint"),
         F.try_divide(F.col("val_positives").cast("double"), F.col("val_rows")).alias("base_rate"),
         "pr_auc", "best_f1")
-
-
-def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_of(fit_detector(full_features(load_inputs(spark, data_dir))))
