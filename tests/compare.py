@@ -38,8 +38,17 @@ def _key(row):
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, repr(v)) if not _is_float(v) else (2, v if isinstance(v, float) else 0.0)
-                 for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, tuple):
+            out.append((3, tuple(float("-inf") if x is None else x for x in v)))
+        elif isinstance(v, float):
+            out.append((2, v))
+        else:
+            out.append((1, repr(v)))
+    return tuple(out)
 
 
 def rows_of(df):
