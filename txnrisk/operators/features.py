@@ -51,7 +51,7 @@ def feature_table(allowed: DataFrame, alerts: DataFrame, cfg: RiskConfig = DEFAU
     With ``vocabulary`` the per-value category counts are added (``{side}_{column}_{value}``).
     """
     legs = PR.side_legs(allowed, cfg)
-    aggs = PR.wide_profile_columns(PR.BLOCK_ORDER, cfg)
+    aggs = PR.wide_profile_columns(PR.BLOCK_ORDER, cfg, PR.value_codes(allowed))
     if vocabulary:
         aggs += PR.wide_category_columns(vocabulary)
     profiles = legs.groupBy("acct").agg(*aggs)
@@ -65,8 +65,10 @@ def feature_table(allowed: DataFrame, alerts: DataFrame, cfg: RiskConfig = DEFAU
                              for c in partner_cols})
     feat = feat.withColumns(net_flow_columns())
     feat = label_accounts(feat, alerts, cfg)
-    extra = [c for c in feat.columns if c not in set(core_feature_names(cfg)) | {"acct", "label"}]
-    return feat.select("acct", *core_feature_names(cfg), "label", *extra)
+    core = core_feature_names(cfg)
+    known = set(core) | {"acct", "label"}
+    extra = [c for c in feat.columns if c not in known]
+    return feat.select("acct", *core, "label", *extra)
 
 
 def flow_summary(allowed: DataFrame, alerts: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

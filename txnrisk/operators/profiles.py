@@ -66,7 +66,55 @@ def _round(c: Column, cfg: RiskConfig) -> Column:
     return F.bround(c, cfg.risk_round_places)
 
 
-def _blocks(cfg: RiskConfig) -> dict[str, dict[str, tuple[Agg, str]]]:
+BITS_PER_WORD = 63
+MAX_CODED_VALUES = 4096
+
+
+def value_codes(allowed: DataFrame) -> dict[str, list[str]]:
+    """Distinct channel and currency codes, for exact distinct counts as bit sets.
+
+    Columns with more than ``MAX_CODED_VALUES`` values are left out and counted with
+    ``collect_set`` instead.
+    """
+    pairs = allowed.select(F.explode(F.array(
+        F.struct(F.lit("channel_type").alias("c"), F.col("channel_type").alias("v")),
+        F.struct(F.lit("currency_type").alias("c"), F.col("currency_type").alias("v")),
+    )).alias("p")).select("p.*").filter(F.col("v").isNotNull()).distinct()
+    sizes = {r["c"]: r["n"] for r in pairs.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
+    keep_cols = [c for c, n in sizes.items() if n <= MAX_CODED_VALUES]
+    out: dict[str, list[str]] = {c: [] for c in keep_cols}
+    if keep_cols:
+        for r in pairs.filter(F.col("c").isin(*keep_cols)).collect():
+            out[r["c"]].append(r["v"])
+    return {c: sorted(v) for c, v in out.items()}
+
+
+def _distinct_count(column: str, codes: dict[str, list[str]] | None, m) -> Column:
+    """Exact number of distinct non-null values of ``column`` among the masked rows.
+
+    With a code list the values become bits of a few 63-bit words combined by ``bit_or`` (a plain
+    hash aggregate); otherwise ``size(collect_set)``.
+    """
+    values = (codes or {}).get(column)
+    if values is None:
+        return F.size(F.collect_set(m(F.col(column))))
+    if not values:
+        return F.lit(0).cast("bigint")
+    pairs = []
+    for i, v in enumerate(values):
+        pairs += [F.lit(v), F.lit(i)]
+    pos = F.try_element_at(F.create_map(*pairs), F.col(column))
+    words = (len(values) + BITS_PER_WORD - 1) // BITS_PER_WORD
+    total = None
+    for w in range(words):
+        bit = F.when((pos / BITS_PER_WORD).cast("int") == w,
+                     F.call_function("shiftleft", F.lit(1).cast("long"), (pos % BITS_PER_WORD).cast("int")))
+        cnt = F.coalesce(F.bit_count(F.bit_or(m(bit))), F.lit(0))
+        total = cnt if total is None else total + cnt
+    return total
+
+
+def _blocks(cfg: RiskConfig, codes: dict[str, list[str]] | None = None) -> dict[str, dict[str, tuple[Agg, str]]]:
     """Named aggregate definitions per feature block.
 
     Each definition takes ``m``, which masks a column to the rows of one side (identity in the long
@@ -83,8 +131,8 @@ def _blocks(cfg: RiskConfig) -> dict[str, dict[str, tuple[Agg, str]]]:
             "hour_mean": (lambda m: F.avg(m(F.col("txn_hour"))), "double"),
         },
         "distinct": {
-            "ch_nuniq": (lambda m: F.size(F.collect_set(m(F.col("channel_type")))), "bigint"),
-            "curr_nuniq": (lambda m: F.size(F.collect_set(m(F.col("currency_type")))), "bigint"),
+            "ch_nuniq": (lambda m: _distinct_count("channel_type", codes, m), "bigint"),
+            "curr_nuniq": (lambda m: _distinct_count("currency_type", codes, m), "bigint"),
         },
         "currency_risk": {
             "is_high_risk_curr_mean": (lambda m: _round(F.avg(m(F.col("is_high_risk_curr"))), cfg), "double"),
@@ -117,8 +165,21 @@ def _blocks(cfg: RiskConfig) -> dict[str, dict[str, tuple[Agg, str]]]:
 BLOCK_ORDER = ("amount", "distinct", "currency_risk", "off_hours", "channel_risk", "cross_bank", "small")
 
 
+BLOCK_COLUMNS = {
+    "amount": ("txn_cnt", "amt_sum", "amt_mean", "amt_std", "hour_mean"),
+    "distinct": ("ch_nuniq", "curr_nuniq"),
+    "currency_risk": ("is_high_risk_curr_mean", "is_high_risk_curr_sum", "is_high_risk_curr_nuniq",
+                      "curr_country_risk_mean", "curr_country_risk_sum"),
+    "off_hours": ("is_safe_hour_ratio", "is_safe_hour_cnt"),
+    "channel_risk": ("channel_risk_mean", "channel_risk_sum"),
+    "cross_bank": ("is_cross_bank_ratio", "is_cross_bank_cnt"),
+    "small": ("small_ratio", "small_cnt"),
+}
+
+
 def block_columns(block: str, cfg: RiskConfig = DEFAULT_CONFIG) -> list[str]:
-    return list(_blocks(cfg)[block])
+    """Column names of a feature block, in table order."""
+    return list(BLOCK_COLUMNS[block])
 
 
 def _identity(c: Column) -> Column:
@@ -131,16 +192,18 @@ def _side_mask(side: str) -> Callable[[Column], Column]:
     return mask
 
 
-def side_profile(legs: DataFrame, blocks: tuple[str, ...], cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def side_profile(legs: DataFrame, blocks: tuple[str, ...], cfg: RiskConfig = DEFAULT_CONFIG,
+                 codes: dict[str, list[str]] | None = None) -> DataFrame:
     """Long shape: one row per ``(acct, side)`` with the named blocks' columns."""
-    defs = _blocks(cfg)
+    defs = _blocks(cfg, codes)
     aggs = [fn(_identity).cast(t).alias(name) for b in blocks for name, (fn, t) in defs[b].items()]
     return legs.groupBy("acct", "side").agg(*aggs)
 
 
-def wide_profile_columns(blocks: tuple[str, ...], cfg: RiskConfig = DEFAULT_CONFIG) -> list[Column]:
+def wide_profile_columns(blocks: tuple[str, ...], cfg: RiskConfig = DEFAULT_CONFIG,
+                         codes: dict[str, list[str]] | None = None) -> list[Column]:
     """Wide shape aggregates: ``{side}_{name}`` for both sides, zero when the side is absent."""
-    defs = _blocks(cfg)
+    defs = _blocks(cfg, codes)
     out = []
     for side in SIDES:
         m = _side_mask(side)

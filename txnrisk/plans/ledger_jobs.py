@@ -121,8 +121,9 @@ def label_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- side profiles
 
 def _side_job(spark: SparkSession, data_dir: str, blocks: tuple[str, ...]) -> DataFrame:
-    legs = PR.side_legs(_allowed(load_inputs(spark, data_dir)))
-    return PR.side_profile(legs, blocks)
+    allowed = _allowed(load_inputs(spark, data_dir))
+    codes = PR.value_codes(allowed) if "distinct" in blocks else None
+    return PR.side_profile(PR.side_legs(allowed), blocks, codes=codes)
 
 
 def side_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
