@@ -40,9 +40,12 @@ def test_profiles_over_several_batches_equal_batch_answer(spark):
     alerts = spark.read.parquet(f"{sf_dir('sf0.01')}/alerts.parquet")
     table, ck = os.path.join(work, "profiles"), os.path.join(work, "ck")
     SJ.upsert_stream(SJ.profile_stream(SJ.parquet_stream(spark, src, "transfers"), alerts), table, ck)
-    got = {(r["acct"], r["side"]): (r["rows"], r["txn_cnt"], round(r["amt_sum"], 2), r["last_day"])
+    got = {(r["acct"], r["side"]): (r["rows"], r["txn_cnt"], r["amt_sum"], r["last_day"])
            for r in SJ.current_rows(spark, table, ["acct", "side"]).collect()}
     batch = SJ.stream_account_profiles(spark, sf_dir("sf0.01"))
-    want = {(r["acct"], r["side"]): (r["rows"], r["txn_cnt"], round(r["amt_sum"], 2), r["last_day"])
+    want = {(r["acct"], r["side"]): (r["rows"], r["txn_cnt"], r["amt_sum"], r["last_day"])
             for r in batch.collect()}
-    assert got == want
+    assert got.keys() == want.keys()
+    for k, (rows, cnt, amt, last) in got.items():
+        w = want[k]
+        assert (rows, cnt, last) == (w[0], w[1], w[3]) and abs(amt - w[2]) <= 1e-9 * max(1.0, abs(w[2]))
