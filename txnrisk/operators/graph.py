@@ -111,22 +111,42 @@ def normalised_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return off.unionByName(diag)
 
 
+def _sql(df: DataFrame, query: str) -> DataFrame:
+    """Run ``query`` with ``{t}`` standing for ``df``.
+
+    Wide projections and aggregates are sent as one SQL text instead of one driver call per column
+    expression, which matters when a table has dozens of columns and is rebuilt every epoch.
+    """
+    import uuid
+
+    name = f"_txnrisk_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(name)
+    try:
+        return df.sparkSession.sql(query.format(t=name))
+    finally:
+        df.sparkSession.catalog.dropTempView(name)
+
+
+def _message_sum(adj: DataFrame, state: DataFrame, columns: list[str], key: str, join_on: str, out: str) -> DataFrame:
+    # Join the coefficients with the state on one end and sum coef * value per node on the other end.
+    h = state.selectExpr(f"{key} AS {join_on}", *columns)
+    msg = adj.join(h, join_on).selectExpr(out, *[f"coef * {c} AS {c}" for c in columns])
+    return _sql(msg, f"SELECT {out} AS {key}, " + ", ".join(f"sum({c}) AS {c}" for c in columns)
+                + f" FROM {{t}} GROUP BY {out}")
+
+
 def propagate(adj: DataFrame, state: DataFrame, columns: list[str], key: str = "acct") -> DataFrame:
     """``S = Â·H``: every node sums ``coef * h(u)`` over its incoming coefficients.
 
     A join on the sender and a group-by on the receiver; the sums combine map-side, so a receiver
     with millions of senders is never gathered as raw rows.
     """
-    h = state.select(F.col(key).alias("src"), *columns)
-    msg = adj.join(h, "src").select("dst", *[(F.col("coef") * F.col(c)).alias(c) for c in columns])
-    return msg.groupBy(F.col("dst").alias(key)).agg(*[F.sum(c).alias(c) for c in columns])
+    return _message_sum(adj, state, columns, key, "src", "dst")
 
 
 def propagate_transposed(adj: DataFrame, state: DataFrame, columns: list[str], key: str = "acct") -> DataFrame:
     """``Âᵀ·G``: every node sums ``coef * g(v)`` over its outgoing coefficients."""
-    g = state.select(F.col(key).alias("dst"), *columns)
-    msg = adj.join(g, "dst").select("src", *[(F.col("coef") * F.col(c)).alias(c) for c in columns])
-    return msg.groupBy(F.col("src").alias(key)).agg(*[F.sum(c).alias(c) for c in columns])
+    return _message_sum(adj, state, columns, key, "dst", "src")
 
 
 def batch_norm(state: DataFrame, columns: list[str], eps: float = 1e-5, suffix: str = "") -> DataFrame:
