@@ -54,17 +54,6 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     return big.join(small, on, how)
 
 
-def stage(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and read it back, cutting the lineage.
-
-    Used for intermediate results that several later jobs read, so that a lost executor costs a
-    re-read rather than a recomputation of the whole history.
-    """
-    out = df if partitions is None else df.repartition(partitions)
-    out.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def keep(df: DataFrame) -> DataFrame:
     """Persist a table reused by several actions in the same job (memory, spilling to disk)."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -115,3 +104,27 @@ def staged_table(spark: SparkSession, name: str, data_dir: str, build, cfg: Risk
             if not stage_exists(spark, path):
                 raise RuntimeError(f"could not publish stage {path}")
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``txnrisk`` importable in Python workers (once per session).
+
+    Arrow-batch functions refer to helpers of this package; when the package is not installed on
+    the executors, a zip of it is added to the session's Python files.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get("spark.txnrisk.shipped", "") == "1" or getattr(sc, "_txnrisk_shipped", False):
+        return
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="txnrisk-py-"), "txnrisk.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join("txnrisk", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    sc._txnrisk_shipped = True
