@@ -60,45 +60,51 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stand-in scores
 
-def _standin_validation(inputs: Inputs) -> DataFrame:
-    return feature_core(inputs).select("acct", "label", F.col("from_small_ratio").alias("score"))
+def _standin_validation(core: DataFrame) -> DataFrame:
+    return core.select("acct", "label", F.col("from_small_ratio").alias("score"))
 
 
-def _standin_scores(inputs: Inputs) -> DataFrame:
-    s = score_list_features(inputs.score_list, feature_core(inputs))
+def _standin_scores(inputs: Inputs, core: DataFrame) -> DataFrame:
+    s = score_list_features(inputs.score_list, core)
     return s.select("line_no", "acct", T.clip_scores(F.col("from_small_ratio")).alias("score"))
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = T.pr_curve(_standin_validation(load_inputs(spark, data_dir)))
+    c = T.pr_curve(_standin_validation(feature_core(load_inputs(spark, data_dir))))
     return c.select("thr", "tp", "fp", "precision", "recall", "f1")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.threshold_sweep(spark, _standin_scores(load_inputs(spark, data_dir))).select("i", "t", "alerts")
+    i = load_inputs(spark, data_dir)
+    return T.threshold_sweep(spark, _standin_scores(i, feature_core(i))).select("i", "t", "alerts")
 
 
 def f1_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    curve = T.pr_curve(_standin_validation(load_inputs(spark, data_dir)))
+    curve = T.pr_curve(_standin_validation(feature_core(load_inputs(spark, data_dir))))
     return T.f1_at_threshold(spark, curve).select("i", "t", "f1")
 
 
 def _choose(spark: SparkSession, validation: DataFrame, scores: DataFrame, cfg: RiskConfig) -> DataFrame:
-    scores = keep(scores)
     sweep = T.threshold_sweep(spark, scores, cfg)
     f1s = T.f1_at_threshold(spark, T.pr_curve(validation), cfg)
     return T.select_threshold(sweep, f1s, scores, cfg)
 
 
-def select_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def _standins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stand-in validation rows and scoring-line scores from one persisted feature table."""
     i = load_inputs(spark, data_dir)
-    return _choose(spark, _standin_validation(i), _standin_scores(i), DEFAULT_CONFIG)
+    core = keep(feature_core(i))
+    return _standin_validation(core), keep(_standin_scores(i, core))
+
+
+def select_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    val, scores = _standins(spark, data_dir)
+    return _choose(spark, val, scores, DEFAULT_CONFIG)
 
 
 def flag_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = load_inputs(spark, data_dir)
-    scores = keep(_standin_scores(i))
-    chosen = _choose(spark, _standin_validation(i), scores, DEFAULT_CONFIG)
+    val, scores = _standins(spark, data_dir)
+    chosen = _choose(spark, val, scores, DEFAULT_CONFIG)
     return T.flag_accounts(scores, chosen).select("line_no", "acct", "score", "label")
 
 
