@@ -79,3 +79,9 @@ def flow_summary(allowed: DataFrame, alerts: DataFrame, cfg: RiskConfig = DEFAUL
         F.coalesce(F.sum(F.when(F.col("side") == "to", F.col("txn_amt_ntd"))), F.lit(0.0)).alias("received_ntd"),
     ).withColumns(net_flow_columns("sent_ntd", "received_ntd"))
     return label_accounts(sums, alerts, cfg)
+
+
+def keyed_by_account(features: DataFrame) -> DataFrame:
+    """Layout for writing: hash-partitioned and sorted by ``acct``, so lookups and joins by account
+    read one partition range."""
+    return features.repartition("acct").sortWithinPartitions("acct")

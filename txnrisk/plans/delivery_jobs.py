@@ -6,6 +6,7 @@ Signature ``job(spark, data_dir) -> DataFrame``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.session import run_dir
 from txnrisk.sources import deliveries as D
@@ -23,7 +24,12 @@ def load_transfers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_alerts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.load_alerts_csv(_lines(spark, data_dir))
+    """Typed alert lines; the alert files' malformed lines go to a quarantine table first."""
+    lines = _lines(spark, data_dir)
+    alerts = D.load_alerts_csv(lines)
+    out = run_dir(spark, "alert_deliveries")
+    D.reject_malformed_lines(lines.filter(F.col("file").endswith(D.ALERT_SUFFIX))).write.parquet(f"{out}/rejected_lines")
+    return alerts
 
 
 def load_score_list_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +37,7 @@ def load_score_list_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.reject_malformed_lines(_lines(spark, data_dir))
+    """Write the quarantine table of malformed delivered lines and return it."""
+    out = f"{run_dir(spark, 'quarantine')}/rejected_lines"
+    D.reject_malformed_lines(_lines(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)

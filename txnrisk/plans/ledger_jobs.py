@@ -16,7 +16,7 @@ from txnrisk.operators import cutoff as C
 from txnrisk.operators import features as FE
 from txnrisk.operators import pairs as P
 from txnrisk.operators import profiles as PR
-from txnrisk.session import keep
+from txnrisk.session import keep, staged_table
 from txnrisk.sources.tables import Inputs, load_inputs
 
 
@@ -228,8 +228,10 @@ def approx_account_count(spark: SparkSession, data_dir: str, rsd: float = 0.005)
 # ---------------------------------------------------------------- feature table
 
 def account_feature_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 48-feature labelled table, written keyed by account (hash-partitioned, sorted) and read back."""
     i = load_inputs(spark, data_dir)
-    return FE.feature_table(_allowed(i), i.alerts)
+    return staged_table(spark, "feature_core", data_dir,
+                        lambda: FE.keyed_by_account(FE.feature_table(_allowed(i), i.alerts)))
 
 
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:

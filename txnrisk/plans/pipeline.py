@@ -74,7 +74,7 @@ def detection_stages(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAU
 
     def build_features():
         vocab = PR.collect_vocabulary(allowed, cfg)
-        return FE.feature_table(allowed, inputs.alerts, cfg, vocabulary=vocab)
+        return FE.keyed_by_account(FE.feature_table(allowed, inputs.alerts, cfg, vocabulary=vocab))
 
     features = staged_table(spark, "feature_table", data_dir, build_features, cfg)
     if with_embeddings:

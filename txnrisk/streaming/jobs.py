@@ -72,6 +72,12 @@ def current_rows(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
 
 
+def compact(spark: SparkSession, table: str, key: list[str], out: str) -> DataFrame:
+    """Write the current row per key of an upsert log as a plain table and read it back."""
+    current_rows(spark, table, key).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def ingest_transfers(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
                      cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     append_stream(normalised(source, cfg), table, checkpoint)
@@ -133,7 +139,7 @@ def stream_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = typed_alerts(spark.read.parquet(f"{data_dir}/alerts.parquet"))
     upsert_stream(profile_stream(parquet_stream(spark, data_dir, "transfers"), alerts),
                   f"{out}/profiles", f"{out}/_checkpoint")
-    return current_rows(spark, f"{out}/profiles", ["acct", "side"]).select(
+    return compact(spark, f"{out}/profiles", ["acct", "side"], f"{out}/profiles_current").select(
         "acct", "side", F.col("rows").cast("bigint"), F.col("txn_cnt").cast("bigint"), "amt_sum",
         F.col("last_day").cast("int"))
 
@@ -156,7 +162,7 @@ def stream_daily_channel_volume(spark: SparkSession, data_dir: str) -> DataFrame
     out = run_dir(spark, "stream_daily_channel_volume")
     upsert_stream(daily_channel_stream(parquet_stream(spark, data_dir, "transfers")),
                   f"{out}/daily", f"{out}/_checkpoint")
-    return current_rows(spark, f"{out}/daily", ["txn_date", "channel_type"]).select(
+    return compact(spark, f"{out}/daily", ["txn_date", "channel_type"], f"{out}/daily_current").select(
         F.col("txn_date").cast("int"), "channel_type", F.col("transfers").cast("bigint"), "ntd_sum")
 
 
@@ -169,6 +175,6 @@ def cutoff_stream(source: DataFrame) -> DataFrame:
 def stream_alert_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_alert_cutoffs")
     upsert_stream(cutoff_stream(parquet_stream(spark, data_dir, "alerts")), f"{out}/cutoffs", f"{out}/_checkpoint")
-    cur = current_rows(spark, f"{out}/cutoffs", ["acct"])
+    cur = compact(spark, f"{out}/cutoffs", ["acct"], f"{out}/cutoffs_current")
     return cur.select("acct", F.col("lines").cast("bigint"), F.col("latest.event_date").alias("cutoff_offset"),
                       S.offset_to_date(F.col("latest.event_date")).alias("cutoff_day"))
