@@ -115,16 +115,35 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getConf().get("spark.txnrisk.shipped", "") == "1" or getattr(sc, "_txnrisk_shipped", False):
         return
+    import io
     import os
     import zipfile
 
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="txnrisk-py-"), "txnrisk.zip")
-    with zipfile.ZipFile(target, "w") as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
         for folder, _, files in os.walk(root):
-            for f in files:
+            for f in sorted(files):
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     z.write(full, os.path.join("txnrisk", os.path.relpath(full, root)))
+    data = buf.getvalue()
+    if sc.master.startswith("local"):
+        target = os.path.join(tempfile.mkdtemp(prefix="txnrisk-py-"), "txnrisk.zip")
+        with open(target, "wb") as fh:
+            fh.write(data)
+    else:
+        # On a cluster the archive goes to the shared work folder, never a machine-local path.
+        import hashlib
+
+        target = f"{work_dir(spark)}/pyfiles/txnrisk-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+        jvm = sc._jvm
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
     sc.addPyFile(target)
     sc._txnrisk_shipped = True
