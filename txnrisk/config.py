@@ -47,7 +47,7 @@ LEDGER_COLUMNS: tuple[str, ...] = (
 
 @dataclass(frozen=True)
 class RiskConfig:
-    """All tunable constants of the flow.  Defaults reproduce the original competition setup."""
+    """All tunable constants of the flow.  Defaults are the production settings of the detection flow."""
 
     base_date: _dt.date = _dt.date(2025, 1, 1)
     fx_rates: Mapping[str, float] = field(default_factory=lambda: FX_RATES_TO_NTD)

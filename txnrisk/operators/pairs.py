@@ -43,8 +43,8 @@ def pair_table(complete: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFra
 def directed_pairs(pairs: DataFrame) -> DataFrame:
     """Distinct directed pairs with their transfer count and both one-way flags.
 
-    ``one_way_literal`` is ``from_acct != to_acct``: the original mutual-pair test sorted each pair
-    before looking it up, so only self-pairs ever matched.  ``one_way_directed`` is the intended
+    ``one_way_literal`` is ``from_acct != to_acct``: in this mode a pair counts as mutual only when it
+    is a self-pair, which keeps existing feature values comparable.  ``one_way_directed`` is the intended
     test: no transfer in the reverse direction (a self-pair is its own reverse).
     """
     lo, hi = F.col("acct_lo"), F.col("acct_hi")

@@ -3,7 +3,7 @@
 The ``*_standin`` data flow (``pr_curve``, ``threshold_sweep``, ``f1_at_threshold``,
 ``select_threshold``, ``flag_accounts``) scores accounts by their share of small transfers
 (``from_small_ratio``) instead of a model score.  That keeps the threshold logic checkable
-against exact reference results without training; the end-to-end job feeds the same operators
+against exact expected results without training; the end-to-end job feeds the same operators
 with model scores.
 """
 
