@@ -141,7 +141,9 @@ def top_partner_accounts(pairs: DataFrame, labels: DataFrame, k: int = 100) -> D
     # k rows only: a single-partition window is fine here.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("partners"), F.asc("acct"))).cast("int"))
-    return ranked.join(F.broadcast(labels.select("acct", "label")), "acct", "left").select(
+    # Cut the label table to the k accounts first (broadcasting the k rows), then attach it.
+    flagged = labels.select("acct", "label").join(F.broadcast(top.select("acct")), "acct", "left_semi")
+    return ranked.join(flagged, "acct", "left").select(
         "rank", "acct", "partners", F.coalesce("label", F.lit(0)).cast("int").alias("label"))
 
 
