@@ -1,6 +1,5 @@
 """Per-transfer expressions on small hand-made rows, including odd values."""
 
-from pyspark.sql import functions as F
 
 from txnrisk.functions import scalars as S
 
@@ -51,4 +50,3 @@ def test_risk_lookups(spark):
 def test_offset_to_date(spark):
     got = _one(spark, S.offset_to_date("o"), [(0,), (31,), (None,)], "o int")
     assert [str(d) if d else None for d in got] == ["2025-01-01", "2025-02-01", None]
-    assert F is not None

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from txnrisk.streaming import jobs as SJ
@@ -18,7 +17,6 @@ def _split_copy(spark, src, dst, parts=3):
     step = -(-whole.num_rows // parts)
     for p in range(parts):
         pq.write_table(whole.slice(p * step, step), f"{dst}/transfers.parquet.{p}")
-    assert F is not None
     return whole.num_rows
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators import cutoff as C
 from txnrisk.operators import features as FE
-from txnrisk.operators import graph as G
 from txnrisk.operators import model as M
 from txnrisk.operators import profiles as PR
 from txnrisk.operators import thresholds as T
