@@ -52,3 +52,15 @@ def test_category_counts_sum_to_side_rows(spark, folder):
     ).select("l.*").filter("acct IS NOT NULL AND v IS NOT NULL").groupBy("acct", "side").count()
     got = counts.filter("column_name = 'channel_type'").select("acct", "side", "n")
     assert_same(rows_of(got), rows_of(legs))
+
+
+def test_feature_table_ignores_partitioning(spark):
+    from txnrisk.operators import cutoff as C
+    from txnrisk.operators import features as FE
+    from txnrisk.sources.tables import load_inputs
+
+    i = load_inputs(spark, sf_dir("odd"))
+    allowed = C.leakage_cutoff(i.transfers, i.alerts)
+    a = FE.feature_table(allowed, i.alerts)
+    b = FE.feature_table(allowed.repartition(13, "txn_time"), i.alerts.repartition(3))
+    assert_same(rows_of(a), rows_of(b))
