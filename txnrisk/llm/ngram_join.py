@@ -7,8 +7,9 @@ similar sets always share one.  Sizes fall into bands a factor of 1/threshold wi
 signatures for its own band and the next, so that all sets which can be similar meet.
 
 Documents with equal sets are one node from the start.  The nodes of a signature meet at its smallest
-node.  Such a family is compared exactly, as a matrix product over its shared shingles, in blocks of
-bounded size; only a spanning forest of its links leaves the task.  Nothing is capped or sampled.
+node.  Such a family is first screened by histograms of the sets, which bound every intersection from
+above, and then compared exactly, as a matrix product over its shared shingles.  Both happen in blocks of
+bounded size, and only a spanning forest of the links leaves a task.  Nothing is capped or sampled.
 """
 
 from __future__ import annotations
@@ -112,6 +113,50 @@ def _signature_rows(n: int, percent: int):
     return run
 
 
+def histogram(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each of 2^b equal ranges of the hash, two to four on average."""
+    bits = max(3, int(len(shingles) / 2).bit_length() - 1)
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+
+
+def _histogram_rows(n: int):
+    def run(batches):
+        for batch in batches:
+            sets = [s for s in (shingle_set(t.as_py(), n) for t in batch.column(0)) if len(s)]
+            yield pa.RecordBatch.from_pydict({
+                "node": pa.array([_node(s) for s in sets], pa.int64()),
+                "bins": pa.array([histogram(s).astype(np.uint8).tobytes() if len(s) < 1 << 20 else b"" for s in sets], pa.binary()),
+                "size": pa.array([len(s) for s in sets], pa.int64())})
+    return run
+
+
+def may_be_similar(sizes: np.ndarray, bins: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets have a partner that their histograms do not rule out; an empty histogram rules out nothing."""
+    keep = np.array([not len(b) for b in bins])
+    width = np.array([len(b) for b in bins])
+    for w in np.unique(width[width > 0]):
+        rows = np.flatnonzero((width == w) | (width == 2 * w))
+        rows = rows[np.argsort(sizes[rows], kind="stable")]
+        table = np.array([bins[i] if len(bins[i]) == w else bins[i].reshape(-1, 2).sum(1) for i in rows], np.uint16)
+        size = sizes[rows]
+        ends = np.searchsorted(size, size * 100 // percent, "right")
+        for i, end in enumerate(ends):
+            common = np.minimum(table[i], table[i + 1:end]).sum(1, dtype=np.int64)
+            near = np.flatnonzero(100 * common >= percent * (size[i] + size[i + 1:end] - common))
+            if len(near):
+                keep[rows[i]] = True
+                keep[rows[i + 1 + near]] = True
+    return keep
+
+
+def _screen(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        table = table.select(["node", "family", "i", "j", "size", "bins"])
+        bins = [np.frombuffer(b, np.uint8) for b in table["bins"].to_pylist()]
+        return table.filter(pa.array(may_be_similar(table["size"].to_numpy(), bins, percent))).select(["node", "family", "i", "j"])
+    return run
+
+
 def _set_rows(n: int):
     def run(batches):
         for batch in batches:
@@ -190,14 +235,19 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5) -> DataFr
     met = settled(signed.select("node", F.first("node").over(meeting).alias("family")).where("node <> family").distinct())
     family = met.union(met.select(F.col("family").alias("node"), "family").distinct())
 
-    active = first.join(family.select("node").distinct(), "node", "left_semi").select(F.col("first").alias("doc_id"))
-    sets = filter_ids(once, active, "doc_id", "left_semi").select("text").mapInArrow(_set_rows(n), "node long, shingles array<long>")
+    def of_nodes(nodes: DataFrame, rows_of, schema: str) -> DataFrame:
+        ids = first.join(nodes.select("node").distinct(), "node", "left_semi").select(F.col("first").alias("doc_id"))
+        return filter_ids(docs, ids, "doc_id", "left_semi").select("text").mapInArrow(rows_of, schema)
+
     blocks = family.groupBy("family").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = (family.join(blocks, "family").withColumn("own", own).withColumn("other", other)
              .select("node", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    links = (tasks.join(sets, "node").groupBy("family", "i", "j").applyInArrow(_compare(percent), "a long, b long"))
+    bins = of_nodes(family, _histogram_rows(n), "node long, bins binary, size long").dropDuplicates(["node"])
+    tasks = settled(tasks.join(bins, "node").groupBy("family", "i", "j").applyInArrow(_screen(percent), "node long, family long, i int, j int"))
+    sets = of_nodes(tasks, _set_rows(n), "node long, shingles array<long>")
+    links = tasks.join(sets, "node").groupBy("family", "i", "j").applyInArrow(_compare(percent), "a long, b long")
 
     named = first.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = named.groupBy("label").agg(F.min("first").alias("least"))
