@@ -47,3 +47,19 @@ def test_profiles_over_several_batches_equal_batch_answer(spark):
     for k, (rows, cnt, amt, last) in got.items():
         w = want[k]
         assert (rows, cnt, last) == (w[0], w[1], w[3]) and abs(amt - w[2]) <= 1e-9 * max(1.0, abs(w[2]))
+
+
+def test_daily_volume_counts_every_late_row(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "in", "transfers.parquet")
+    os.makedirs(src)
+    # Made up for the test: days arrive in falling order, far behind the first file.
+    for i, day in enumerate((120, 60, 1)):
+        row = spark.createDataFrame([("a", "b", 10.0, day, "08:00:00", "TWD", "API")],
+                                    "from_acct string, to_acct string, txn_amt double, txn_date int, txn_time string, currency_type string, channel_type string")
+        row.toPandas().astype({"txn_date": "int32"}).to_parquet(f"{src}/part-{i}.parquet")
+    first = SJ.stream_daily_channel_volume(spark, f"{work}/in")
+    assert sorted((r.txn_date, r.transfers) for r in first.collect()) == [(1, 1), (60, 1), (120, 1)]
+    row.toPandas().astype({"txn_date": "int32"}).to_parquet(f"{src}/part-9.parquet")
+    again = SJ.stream_daily_channel_volume(spark, f"{work}/in")
+    assert sorted((r.txn_date, r.transfers) for r in again.collect()) == [(1, 2), (60, 1), (120, 1)]

@@ -61,9 +61,6 @@ class RiskConfig:
     business_hours: tuple[int, int] = (9, 18)
     small_amount_ntd: float = 1000.0
     risk_round_places: int = 4
-    # Accounts with more distinct values than this in one categorical column are refused,
-    # because every value becomes a feature column.
-    max_vocabulary_per_column: int = 256
     # Graph network.
     gcn_layers: int = 3
     gcn_hidden: int = 64

@@ -6,7 +6,6 @@ of them calls Python per row.  Lookups are literal maps folded into the plan.
 
 from __future__ import annotations
 
-import datetime as _dt
 from typing import Mapping
 
 from pyspark.sql import Column
@@ -16,7 +15,7 @@ from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 
 # H:mm, HH:mm, H:mm:ss or HH:mm:ss with optional fraction of seconds, optionally after an
 # ISO date and one space or 'T'.  Groups: hour, minute, second.
-TIME_PATTERN = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}[ T])?([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?$"
+TIME_PATTERN = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}[ T])?([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -50,11 +49,11 @@ def txn_hour(time_text: str | Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Colum
     second = F.regexp_extract(t, TIME_PATTERN, 3)
     valid = (
         t.rlike(TIME_PATTERN)
-        & (hour.cast("int") <= 23)
-        & (minute.cast("int") <= 59)
-        & ((second == "") | (second.cast("int") <= 59))
+        & (hour.try_cast("int") <= 23)
+        & (minute.try_cast("int") <= 59)
+        & ((second == "") | (second.try_cast("int") <= 59))
     )
-    return F.when(valid, hour.cast("int")).otherwise(F.lit(cfg.default_hour))
+    return F.when(valid, hour.try_cast("int")).otherwise(F.lit(cfg.default_hour))
 
 
 def hour_is_readable(time_text: str | Column) -> Column:
@@ -65,9 +64,9 @@ def hour_is_readable(time_text: str | Column) -> Column:
     second = F.regexp_extract(t, TIME_PATTERN, 3)
     return F.coalesce(
         t.rlike(TIME_PATTERN)
-        & (hour.cast("int") <= 23)
-        & (minute.cast("int") <= 59)
-        & ((second == "") | (second.cast("int") <= 59)),
+        & (hour.try_cast("int") <= 23)
+        & (minute.try_cast("int") <= 59)
+        & ((second == "") | (second.try_cast("int") <= 59)),
         F.lit(False),
     )
 
@@ -77,10 +76,6 @@ def offset_to_date(offset: str | Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Co
     return F.date_add(F.lit(cfg.base_date), _col(offset))
 
 
-def date_to_offset(day: str | Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
-    return F.datediff(_col(day), F.lit(cfg.base_date))
-
-
 def high_risk_currency_flag(currency: str | Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
     """1 when the code is on the high-risk list, else 0 (null gives 0)."""
     return F.when(_col(currency).isin(*cfg.high_risk_currencies), 1).otherwise(0)
@@ -115,7 +110,3 @@ def cross_bank_flag(from_type: str | Column, to_type: str | Column) -> Column:
 def small_txn_flag(amount_ntd: str | Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
     """1 when the NTD amount is strictly under the small-amount limit; null gives 0."""
     return F.when(_col(amount_ntd) < cfg.small_amount_ntd, 1).otherwise(0)
-
-
-def base_date_literal(cfg: RiskConfig = DEFAULT_CONFIG) -> _dt.date:
-    return cfg.base_date

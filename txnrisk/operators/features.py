@@ -48,7 +48,7 @@ def feature_table(allowed: DataFrame, alerts: DataFrame, cfg: RiskConfig = DEFAU
                   one_way_mode: str = "literal") -> DataFrame:
     """Labelled feature table: one row per account with an allowed transfer.
 
-    With ``vocabulary`` the per-value category counts are added (``{side}_{column}_{value}``).
+    With ``vocabulary`` the per-value category counts are added (``{side}_{column}_{position}``).
     """
     legs = PR.side_legs(allowed, cfg)
     aggs = PR.wide_profile_columns(PR.BLOCK_ORDER, cfg, PR.value_codes(allowed))

@@ -73,8 +73,9 @@ def index_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def edge_attributes(edges: DataFrame, channel_vocabulary: list[str]) -> DataFrame:
     """``[amount, one-hot channel...]`` per edge over the sorted channel vocabulary."""
-    onehot = [F.when(F.col("channel_type") == v, 1.0).otherwise(0.0) for v in channel_vocabulary]
-    return edges.select("from_acct", "to_acct", F.array(F.col("txn_amt_ntd").cast("double"), *onehot).alias("edge_attr"))
+    labels = F.array(*map(F.lit, channel_vocabulary)).cast("array<string>")
+    onehot = F.transform(labels, lambda v: F.when(F.col("channel_type") == v, 1.0).otherwise(0.0))
+    return edges.select("from_acct", "to_acct", F.concat(F.array(F.col("txn_amt_ntd").cast("double")), onehot).alias("edge_attr"))
 
 
 def node_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:

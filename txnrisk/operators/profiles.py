@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.config import CATEGORY_COLUMNS, DEFAULT_CONFIG, RiskConfig
+from txnrisk.operators.ordering import ordered_running_totals
 from txnrisk.functions import scalars as S
 
 SIDES = ("from", "to")
@@ -214,24 +215,21 @@ def wide_profile_columns(blocks: tuple[str, ...], cfg: RiskConfig = DEFAULT_CONF
 
 
 def category_vocabulary(allowed: DataFrame) -> DataFrame:
-    """Sorted distinct non-null values of the four categorical columns, with their 0-based rank."""
-    from pyspark.sql import Window
+    """Sorted distinct non-null values of the four categorical columns, with their 0-based rank.
 
+    All columns are ranked together in sorted ranges; a column's ranks then start at its first one.
+    """
     pairs = allowed.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS
     ])).alias("p")).select("p.*").filter(F.col("value").isNotNull()).distinct()
-    # At most a few hundred values per column (checked by collect_vocabulary).
-    w = Window.partitionBy("column_name").orderBy("value")
-    return pairs.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-
-
-def collect_vocabulary(allowed: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, list[str]]:
-    """The vocabulary as a driver-side dict, refusing columns with more than the configured values."""
-    counts = {r["column_name"]: r["n"] for r in category_vocabulary(allowed).groupBy("column_name")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in counts.items() if n > cfg.max_vocabulary_per_column}
-    if too_big:
-        raise ValueError(f"categorical columns with too many values for count features: {too_big}")
+    ranked = ordered_running_totals(pairs, [F.col("column_name"), F.col("value")])
+    first = ranked.groupBy("column_name").agg(F.min("_row").alias("_first"))
+    return ranked.join(F.broadcast(first), "column_name").select(
+        "column_name", "value", (F.col("_row") - F.col("_first")).cast("int").alias("position"))
+
+
+def collect_vocabulary(allowed: DataFrame) -> dict[str, list[str]]:
+    """The vocabulary as a driver-side dict: one short text per label that the ledger uses."""
     rows = category_vocabulary(allowed).collect()
     vocab: dict[str, list[str]] = {c: [] for c in CATEGORY_COLUMNS}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["position"])):
@@ -251,8 +249,9 @@ def side_category_counts(legs: DataFrame) -> DataFrame:
     )
 
 
-def category_feature_name(side: str, column: str, value: str) -> str:
-    return f"{side}_{column}_{value}"
+def category_feature_name(side: str, column: str, position: int) -> str:
+    """Named by the value's place in the vocabulary, since labels can differ only in case or hold dots."""
+    return f"{side}_{column}_{position}"
 
 
 def wide_category_columns(vocab: dict[str, list[str]]) -> list[Column]:
@@ -260,7 +259,7 @@ def wide_category_columns(vocab: dict[str, list[str]]) -> list[Column]:
     out = []
     for side in SIDES:
         for column in CATEGORY_COLUMNS:
-            for value in vocab.get(column, []):
+            for position, value in enumerate(vocab.get(column, [])):
                 cond = (F.col("side") == side) & (F.col(column) == value)
-                out.append(F.count_if(cond).alias(category_feature_name(side, column, value)))
+                out.append(F.count_if(cond).alias(category_feature_name(side, column, position)))
     return out

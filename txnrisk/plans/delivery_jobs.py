@@ -18,9 +18,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_transfers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the deliveries (typed tables and quarantine) and return the typed ledger."""
-    paths = D.ingest_deliveries(_lines(spark, data_dir), run_dir(spark, "deliveries"))
-    return spark.read.parquet(paths["transfers"])
+    """Write the typed ledger and the quarantine of the transfer files, and return the ledger."""
+    lines = _lines(spark, data_dir).filter(D.base_name(F.col("file")).startswith(D.TRANSFER_PREFIX))
+    out = run_dir(spark, "transfer_deliveries")
+    D.load_transfers_csv(lines).write.parquet(f"{out}/transfers")
+    D.reject_malformed_lines(lines).write.parquet(f"{out}/rejected_lines")
+    return spark.read.parquet(f"{out}/transfers")
 
 
 def load_alerts_csv(spark: SparkSession, data_dir: str) -> DataFrame:

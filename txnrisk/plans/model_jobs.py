@@ -31,7 +31,7 @@ def feature_core(inputs: Inputs, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def full_features(inputs: Inputs, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     allowed = keep(C.leakage_cutoff(inputs.transfers, inputs.alerts, cfg))
-    return FE.feature_table(allowed, inputs.alerts, cfg, vocabulary=PR.collect_vocabulary(allowed, cfg))
+    return FE.feature_table(allowed, inputs.alerts, cfg, vocabulary=PR.collect_vocabulary(allowed))
 
 
 def score_list_features(score_list: DataFrame, features: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -28,7 +28,7 @@ from txnrisk.operators import thresholds as T
 from txnrisk.plans import model_jobs as MJ
 from txnrisk.plans.embedding_jobs import node_embeddings
 from txnrisk.plans.graph_jobs import build_subgraph
-from txnrisk.session import keep, run_dir, stage_exists, stage_key, staged_table, work_dir
+from txnrisk.session import job_dir, keep, stage_exists, stage_key, staged_table, work_dir
 from txnrisk.sources.submission import read_submission, write_submission
 from txnrisk.sources.tables import load_inputs
 
@@ -72,7 +72,7 @@ def detection_stages(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAU
                            lambda: C.leakage_cutoff(inputs.transfers, inputs.alerts, cfg), cfg)
 
     def build_features():
-        vocab = PR.collect_vocabulary(allowed, cfg)
+        vocab = PR.collect_vocabulary(allowed)
         return FE.keyed_by_account(FE.feature_table(allowed, inputs.alerts, cfg, vocabulary=vocab))
 
     features = staged_table(spark, "feature_table", data_dir, build_features, cfg)
@@ -108,7 +108,7 @@ def detect_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_alerts(spark: SparkSession, data_dir: str, run_date: _dt.date | None = None) -> DataFrame:
     """Write the stand-in flags as the dated submission file and return the file read back."""
     flags = MJ.flag_accounts(spark, data_dir).select("line_no", "acct", "label")
-    out = run_dir(spark, "write_alerts")
+    out = job_dir(spark, "write_alerts", data_dir)
     path = write_submission(flags, out, run_date or _dt.date.today())
     return read_submission(spark, path)
 

@@ -1,13 +1,13 @@
-"""Session helpers: the shared work folder and size-checked broadcast joins."""
+"""Session helpers: the shared work folder, staged tables and the package for Python workers."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 
@@ -40,18 +40,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Join ``big`` with a table expected to be small.
-
-    The small side is broadcast only after its row count is checked against
-    ``cfg.broadcast_row_limit``; above the limit the join is left to a shuffle join, where adaptive
-    execution splits skewed keys.
-    """
-    n = small.count()
-    if n <= cfg.broadcast_row_limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of one job over one data folder: a later run finds what an earlier one left."""
+    return f"{work_dir(spark)}/{name}/of-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def keep(df: DataFrame) -> DataFrame:
@@ -73,8 +64,6 @@ def _input_signature(spark: SparkSession, data_dir: str) -> str:
 
 
 def stage_key(spark: SparkSession, name: str, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> str:
-    import hashlib
-
     h = hashlib.sha256(f"{name}|{_input_signature(spark, data_dir)}|{cfg!r}".encode()).hexdigest()[:20]
     return f"{work_dir(spark)}/stages/{name}-{h}"
 
@@ -134,8 +123,6 @@ def ship_package(spark: SparkSession) -> None:
             fh.write(data)
     else:
         # On a cluster the archive goes to the shared work folder, never a machine-local path.
-        import hashlib
-
         target = f"{work_dir(spark)}/pyfiles/txnrisk-{hashlib.sha256(data).hexdigest()[:16]}.zip"
         jvm = sc._jvm
         path = jvm.org.apache.hadoop.fs.Path(target)

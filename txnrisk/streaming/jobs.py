@@ -10,27 +10,29 @@ Exactly-once output comes from the checkpoint plus idempotent writes:
   replayed batch replaces its own output.  The current table is the latest row per key.
 
 Each job function takes ``(spark, data_dir)``, runs the stream to the end of the available input
-(``availableNow``) and returns the resulting table.
+(``availableNow``) and returns the resulting table.  Its tables and checkpoint have a lasting folder for
+each data folder, so the next run goes on with the files that arrived since.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, LEDGER_COLUMNS, RiskConfig
 from txnrisk.functions import scalars as S
 from txnrisk.operators import cutoff as C
-from txnrisk.session import run_dir
+from txnrisk.session import job_dir
 from txnrisk.sources.tables import typed_alerts, typed_ledger
 
 
 def parquet_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files ``{folder}/{name}.parquet*`` in arrival order."""
-    pattern = f"{name}.parquet*"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+    """Stream ``{folder}/{name}.parquet*``, files or folders of part files, in arrival order."""
+    path = f"{folder.rstrip('/')}/{name}.parquet*"
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
 def normalised(transfers: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -73,9 +75,10 @@ def current_rows(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
 
 
 def compact(spark: SparkSession, table: str, key: list[str], out: str) -> DataFrame:
-    """Write the current row per key of an upsert log as a plain table and read it back."""
-    current_rows(spark, table, key).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Write the current row per key of an upsert log as a new version of the plain table ``out``."""
+    version = f"{out}/version-{uuid.uuid4().hex[:12]}"
+    current_rows(spark, table, key).write.parquet(version)
+    return spark.read.parquet(version)
 
 
 def ingest_transfers(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
@@ -85,7 +88,7 @@ def ingest_transfers(spark: SparkSession, source: DataFrame, table: str, checkpo
 
 
 def stream_ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream_ingest_transfers")
+    out = job_dir(spark, "stream_ingest_transfers", data_dir)
     return ingest_transfers(spark, parquet_stream(spark, data_dir, "transfers"), f"{out}/ledger", f"{out}/_checkpoint")
 
 
@@ -111,7 +114,7 @@ def screen_stream(spark: SparkSession, source: DataFrame, alerts: DataFrame, all
 
 
 def stream_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream_leakage_screen")
+    out = job_dir(spark, "stream_leakage_screen", data_dir)
     alerts = typed_alerts(spark.read.parquet(f"{data_dir}/alerts.parquet"))
     screen_stream(spark, parquet_stream(spark, data_dir, "transfers"), alerts,
                   f"{out}/allowed", f"{out}/quarantine", f"{out}/_checkpoint")
@@ -135,7 +138,7 @@ def profile_stream(source: DataFrame, alerts: DataFrame, cfg: RiskConfig = DEFAU
 
 
 def stream_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream_account_profiles")
+    out = job_dir(spark, "stream_account_profiles", data_dir)
     alerts = typed_alerts(spark.read.parquet(f"{data_dir}/alerts.parquet"))
     upsert_stream(profile_stream(parquet_stream(spark, data_dir, "transfers"), alerts),
                   f"{out}/profiles", f"{out}/_checkpoint")
@@ -144,22 +147,20 @@ def stream_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("last_day").cast("int"))
 
 
-def daily_channel_stream(source: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG, late_days: int = 10) -> DataFrame:
-    """Per day and channel: transfers and NTD volume, with a watermark that bounds the state.
+def daily_channel_stream(source: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per day and channel: transfers and NTD volume.
 
-    The watermark allows rows up to ``late_days`` days behind the latest day seen (plus one day of
-    slack), so late arrivals within that window still update their day.
+    Every row counts, however late it arrives.  There is no watermark: the state holds one row for each
+    day and channel, and stays small.
     """
     t = typed_ledger(source).filter(F.col("txn_date").isNotNull())
-    t = t.withColumn("event_time", F.to_timestamp(S.offset_to_date("txn_date", cfg)))
-    t = t.withWatermark("event_time", f"{late_days + 1} days")
-    return t.groupBy("event_time", "txn_date", "channel_type").agg(
+    return t.groupBy("txn_date", "channel_type").agg(
         F.count(F.lit(1)).alias("transfers"),
         F.coalesce(F.sum(S.ntd_amount("txn_amt", "currency_type", cfg)), F.lit(0.0)).alias("ntd_sum"))
 
 
 def stream_daily_channel_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream_daily_channel_volume")
+    out = job_dir(spark, "stream_daily_channel_volume", data_dir)
     upsert_stream(daily_channel_stream(parquet_stream(spark, data_dir, "transfers")),
                   f"{out}/daily", f"{out}/_checkpoint")
     return compact(spark, f"{out}/daily", ["txn_date", "channel_type"], f"{out}/daily_current").select(
@@ -173,7 +174,7 @@ def cutoff_stream(source: DataFrame) -> DataFrame:
 
 
 def stream_alert_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream_alert_cutoffs")
+    out = job_dir(spark, "stream_alert_cutoffs", data_dir)
     upsert_stream(cutoff_stream(parquet_stream(spark, data_dir, "alerts")), f"{out}/cutoffs", f"{out}/_checkpoint")
     cur = compact(spark, f"{out}/cutoffs", ["acct"], f"{out}/cutoffs_current")
     return cur.select("acct", F.col("lines").cast("bigint"), F.col("latest.event_date").alias("cutoff_offset"),
