@@ -34,7 +34,7 @@ from txnrisk.session import ship_package
 
 WORD_START = re.compile(r"(?= \S)")
 #: Characters of text after which a block of documents ends.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 12_000_000
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -65,6 +65,16 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def _pack_texts(texts: list[str]) -> tuple[bytes, bytes]:
+    """Lengths and joined letters of many short texts; an array column would take twice the room."""
+    return _pack(np.fromiter(map(len, texts), np.uint32, len(texts))), zlib.compress("".join(texts).encode(), 1)
+
+
+def _unpack_texts(lengths: bytes, letters: bytes) -> list[str]:
+    joined, ends = zlib.decompress(letters).decode(), np.cumsum(_unpack(lengths)).tolist()
+    return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def _blocks(batches):
     """Cut documents into blocks: (name, document ids, word-number arrays, distinct words)."""
     def fresh():
@@ -108,10 +118,11 @@ def _words(buckets: int):
                 texts[b].append(word)
             for b in range(buckets):
                 if texts[b]:
+                    lengths, letters = _pack_texts(texts[b])
                     yield pa.RecordBatch.from_pydict({
                         "block": pa.array([name], pa.int64()), "bucket": pa.array([b], pa.int32()),
                         "numbers": pa.array([_pack(np.array(numbers[b]))], pa.binary()),
-                        "words": pa.array([texts[b]], pa.list_(pa.string()))})
+                        "lengths": pa.array([lengths], pa.binary()), "letters": pa.array([letters], pa.binary())})
     return run
 
 
@@ -124,12 +135,13 @@ def _encode(tokenizer_json):
         tokenizer.no_padding()
         for batch in batches:
             for row in batch.to_pylist():
-                new = [w for w in row["words"] if w not in known]
+                words = _unpack_texts(row["lengths"], row["letters"])
+                new = [w for w in words if w not in known]
                 for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
                     known[word] = ",".join(map(str, found.ids))
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([row["block"]], pa.int64()), "numbers": pa.array([row["numbers"]], pa.binary()),
-                    "ids": pa.array([[known[w] for w in row["words"]]], pa.list_(pa.string()))})
+                    "ids": pa.array([zlib.compress(";".join([known[w] for w in words]).encode(), 1)], pa.binary())})
     return run
 
 
@@ -138,7 +150,7 @@ def _join_back(pieces):
         piece = pieces.value
         table: dict[int, str] = {}
         for numbers, ids in zip(words["numbers"], words["ids"]):
-            table.update(zip(_unpack(numbers.as_py()).tolist(), ids.as_py()))
+            table.update(zip(_unpack(numbers.as_py()).tolist(), zlib.decompress(ids.as_py()).decode().split(";")))
         decoded = {n: b"".join([piece[int(i)] for i in ids.split(",")]) for n, ids in table.items()}
         out = {"doc_id": documents["doc_id"], "n_tokens": [], "ids": [], "text": []}
         for packed in documents["numbers"]:
@@ -163,7 +175,7 @@ def _digests(join):
 def _full(join):
     def run(documents: pa.Table, words: pa.Table) -> pa.Table:
         found = join(documents, words)
-        ids = [[int(i) for i in x.split(",")] if x else [] for x in found["ids"]]
+        ids = [np.array(x.split(",") if x else [], np.int32) for x in found["ids"]]
         return pa.table({"doc_id": found["doc_id"], "n_tokens": pa.array(found["n_tokens"], pa.int64()),
                          "token_ids": pa.array(ids, pa.list_(pa.int32())), "decoded": pa.array(found["text"], pa.string())})
     return run
@@ -185,8 +197,8 @@ def encode_decode(docs: DataFrame, tokenizer_json: str, digests: bool = False) -
     model = spark.sparkContext.broadcast(tokenizer_json)
     pieces = spark.sparkContext.broadcast(token_pieces(tokenizer_json))
     documents = docs.mapInArrow(_documents, "block long, doc_id long, numbers binary")
-    words = (docs.mapInArrow(_words(buckets), "block long, bucket int, numbers binary, words array<string>")
-             .repartition("bucket").mapInArrow(_encode(model), "block long, numbers binary, ids array<string>"))
+    words = (docs.mapInArrow(_words(buckets), "block long, bucket int, numbers binary, lengths binary, letters binary")
+             .repartition("bucket").mapInArrow(_encode(model), "block long, numbers binary, ids binary"))
     join = _join_back(pieces)
     both = documents.groupBy("block").cogroup(words.groupBy("block"))
     if digests:
