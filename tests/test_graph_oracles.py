@@ -11,6 +11,7 @@ from txnrisk.plans import pipeline as PL
 from txnrisk.streaming import jobs as SJ
 
 CASES = {
+    "flagged_account_dossier": (MJ.flagged_account_dossier, Q.FLAGGED_ACCOUNT_DOSSIER_SQL),
     "graph_seeds": (GJ.graph_seeds, Q.GRAPH_SEEDS_SQL),
     "embedding_targets": (GJ.embedding_targets, Q.EMBEDDING_TARGETS_SQL),
     "neighbourhood": (GJ.neighbourhood, Q.NEIGHBOURHOOD_SQL),

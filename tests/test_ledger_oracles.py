@@ -8,6 +8,7 @@ from txnrisk.plans import ledger_jobs as J
 from txnrisk.plans import ledger_sql as Q
 
 CASES = {
+    "account_activity_gaps": (J.account_activity_gaps, Q.ACCOUNT_ACTIVITY_GAPS_SQL),
     "convert_currency": (J.convert_currency, Q.CONVERT_CURRENCY_SQL),
     "txn_hour": (J.txn_hour, Q.TXN_HOUR_SQL),
     "offset_to_date": (J.offset_to_date, Q.OFFSET_TO_DATE_SQL),

@@ -4,6 +4,7 @@ Views: ``transfers``, ``alerts``, ``score_list``.  Tests compare each job with i
 """
 
 from txnrisk.plans.ledger_sql import (
+    LEGS_CTE,
     ACCOUNT_FEATURE_CORE_SQL, ALERT_CUTOFFS_SQL, CUTOFFS_CTE, HOUR_SQL, RATE_SQL,
 )
 
@@ -145,3 +146,13 @@ STREAM_DAILY_CHANNEL_VOLUME_SQL = f"""SELECT txn_date, channel_type, count(*) AS
   coalesce(sum(txn_amt * ({RATE_SQL})), 0) AS ntd_sum FROM transfers WHERE txn_date IS NOT NULL GROUP BY ALL"""
 
 STREAM_ALERT_CUTOFFS_SQL = ALERT_CUTOFFS_SQL
+
+FLAGGED_ACCOUNT_DOSSIER_SQL = f"""WITH flags AS ({FLAG_ACCOUNTS_SQL}), flagged AS (SELECT DISTINCT acct FROM flags WHERE label = 1),
+traded AS (WITH {LEGS_CTE} SELECT from_acct, to_acct, txn_date, ntd FROM enriched WHERE from_acct <> to_acct),
+sides AS (SELECT from_acct AS acct, to_acct AS partner, 1 AS sent, ntd, txn_date FROM traded
+  UNION ALL SELECT to_acct, from_acct, 0, ntd, txn_date FROM traded)
+SELECT f.acct, s.partner, count(*) FILTER (WHERE sent = 1) AS sent_cnt, count(*) FILTER (WHERE sent = 0) AS received_cnt,
+  coalesce(sum(ntd) FILTER (WHERE sent = 1), 0) AS sent_ntd, coalesce(sum(ntd) FILTER (WHERE sent = 0), 0) AS received_ntd,
+  min(txn_date) AS first_day, max(txn_date) AS last_day, coalesce(s.partner IN (SELECT acct FROM alerts), false) AS partner_alerted,
+  coalesce(s.partner IN (SELECT acct FROM flagged), false) AS partner_flagged
+FROM flagged f LEFT JOIN sides s USING (acct) GROUP BY f.acct, s.partner"""

@@ -7,7 +7,7 @@ whether to collect it, write it or chain it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import CHANNEL_RISK, DEFAULT_CONFIG, FX_RATES_TO_NTD, RiskConfig
@@ -248,6 +248,20 @@ def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_feature_core(spark, data_dir).select("acct", *cols)
 
 
+def account_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last active day, pauses between active days, and smallest and largest amount per account."""
+    legs = _allowed(load_inputs(spark, data_dir)).select(
+        F.explode(F.array("from_acct", "to_acct")).alias("acct"), "txn_date",
+        S.ntd_amount("txn_amt", "currency_type").alias("txn_amt_ntd")).where("acct is not null")
+    days = legs.groupBy("acct", "txn_date").agg(F.min("txn_amt_ntd").alias("low"), F.max("txn_amt_ntd").alias("high"))
+    before = F.lag("txn_date").over(Window.partitionBy("acct").orderBy("txn_date"))
+    gaps = days.withColumn("gap", F.col("txn_date") - before)
+    return gaps.groupBy("acct").agg(
+        F.count("txn_date").alias("active_days"), F.min("txn_date").alias("first_day"), F.max("txn_date").alias("last_day"),
+        F.coalesce(F.avg("gap"), F.lit(0.0)).alias("mean_gap"), F.coalesce(F.max("gap"), F.lit(0)).alias("max_gap"),
+        F.coalesce(F.min("low"), F.lit(0.0)).alias("min_ntd"), F.coalesce(F.max("high"), F.lit(0.0)).alias("max_ntd"))
+
+
 # ---------------------------------------------------------------- validation report
 
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -263,3 +263,11 @@ LEDGER_QUALITY_REPORT_SQL = f"""WITH c AS (SELECT
   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transfers)) AS repeated_rows
   FROM transfers)
 UNPIVOT c ON COLUMNS(*) INTO NAME metric VALUE value"""
+
+ACCOUNT_ACTIVITY_GAPS_SQL = f"""WITH {LEGS_CTE},
+days AS (SELECT DISTINCT acct, txn_date FROM legs WHERE txn_date IS NOT NULL),
+gaps AS (SELECT acct, txn_date, txn_date - lag(txn_date) OVER (PARTITION BY acct ORDER BY txn_date) AS gap FROM days),
+active AS (SELECT acct, count(*) AS n, min(txn_date) AS a, max(txn_date) AS b, avg(gap) AS m, max(gap) AS x FROM gaps GROUP BY acct),
+amounts AS (SELECT acct, min(ntd) AS low, max(ntd) AS high FROM legs GROUP BY acct)
+SELECT acct, coalesce(n, 0) AS active_days, a AS first_day, b AS last_day, coalesce(m, 0) AS mean_gap, coalesce(x, 0) AS max_gap,
+  coalesce(low, 0) AS min_ntd, coalesce(high, 0) AS max_ntd FROM amounts LEFT JOIN active USING (acct)"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
+from txnrisk.functions import scalars as S
 from txnrisk.operators import cutoff as C
 from txnrisk.operators import features as FE
 from txnrisk.operators import model as M
@@ -108,6 +109,25 @@ def flag_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.flag_accounts(scores, chosen).select("line_no", "acct", "score", "label")
 
 
+def flagged_account_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flagged account with each partner: transfers and money both ways, days, and known marks."""
+    inputs = load_inputs(spark, data_dir)
+    flagged = keep(flag_accounts(spark, data_dir).where("label = 1").select("acct").distinct())
+    traded = (C.complete_transfers(C.leakage_cutoff(inputs.transfers, inputs.alerts)).where("from_acct <> to_acct")
+              .select("from_acct", "to_acct", "txn_date", S.ntd_amount("txn_amt", "currency_type").alias("ntd")))
+    # Both directions of a pair are summed first, so that a busy account arrives as one row per partner.
+    pairs = traded.groupBy("from_acct", "to_acct").agg(F.count("*").alias("cnt"), F.sum("ntd").alias("ntd"), F.min("txn_date").alias("first"), F.max("txn_date").alias("last"))
+    sides = pairs.selectExpr("stack(2, from_acct, to_acct, true, to_acct, from_acct, false) AS (acct, partner, sent)", "cnt", "ntd", "first", "last")
+    total = lambda c, sent: F.coalesce(F.sum(F.when(F.col("sent") == sent, F.col(c))), F.lit(0))
+    files = sides.join(flagged, "acct", "left_semi").groupBy("acct", "partner").agg(
+        total("cnt", True).alias("sent_cnt"), total("cnt", False).alias("received_cnt"), total("ntd", True).alias("sent_ntd"), total("ntd", False).alias("received_ntd"),
+        F.min("first").alias("first_day"), F.max("last").alias("last_day"))
+    mark = lambda accounts, name: accounts.select(F.col("acct").alias("partner")).distinct().withColumn(name, F.lit(True))
+    files = flagged.join(files, "acct", "left").join(mark(inputs.alerts, "partner_alerted"), "partner", "left").join(mark(flagged, "partner_flagged"), "partner", "left")
+    return files.fillna(0, ["sent_cnt", "received_cnt", "sent_ntd", "received_ntd"]).fillna(False).select(
+        "acct", "partner", "sent_cnt", "received_cnt", "sent_ntd", "received_ntd", "first_day", "last_day", "partner_alerted", "partner_flagged")
+
+
 # ---------------------------------------------------------------- classifier
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
