@@ -145,11 +145,6 @@ def propagate(adj: DataFrame, state: DataFrame, columns: list[str], key: str = "
     return _message_sum(adj, state, columns, key, "src", "dst")
 
 
-def propagate_transposed(adj: DataFrame, state: DataFrame, columns: list[str], key: str = "acct") -> DataFrame:
-    """``Âᵀ·G``: every node sums ``coef * g(v)`` over its outgoing coefficients."""
-    return _message_sum(adj, state, columns, key, "dst", "src")
-
-
 def batch_norm(state: DataFrame, columns: list[str], eps: float = 1e-5, suffix: str = "") -> DataFrame:
     """Training-mode batch normalisation with unit scale: ``(x - mean) / sqrt(var_pop + eps)``."""
     stats = state.agg(*[F.avg(c).alias(f"_m_{c}") for c in columns],
