@@ -15,6 +15,14 @@ def test_layout():
                                   "Name       N\nlong name  1\n\nx\n  y\n\nend")
 
 
+def test_odd_markup():
+    # Made up for this test: markup that authors get wrong.
+    pages = {"<!-->a<!-- b --!>c": "ac", "a<!-- never closed": "a", "x < y & z": "x < y & z", "<p title='a>b'>t": "t", "<p don't>q</p>r": "q\n\nr",
+             "<script>if(a<b)'</p>'</script>t": "t", "<TEXTAREA>a<b>&amp;</TEXTAREA>z": "a<b>&z", "a</>b</ c>d": "abd", "cut<a href=": "cut",
+             "<div HIDDEN>h</div>s": "s", "<![CDATA[x]]>y": "y"}
+    assert {page: html_to_text(page) for page in pages} == pages
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 5000 + "deep" + "</div>" * 9 + "<td>b</td></p></table>"
     pages = spark.createDataFrame([(1, None, ""), (2, "", ""), (2, "<", ""), (None, "a\0b", ""), (3, deep, ""), (4, "<p " + "x" * 200_000, "")], "page_id long, html string, text string")

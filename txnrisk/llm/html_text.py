@@ -7,7 +7,7 @@ written with blank lines between blocks, marked and indented lists, and tables i
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,13 +22,27 @@ UNSEEN = set("head script style template noscript title meta link datalist audio
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr fieldset".split())
 BLOCKS = SPACED | set("html body div section article header footer nav main aside address li dt dd tr td th thead tbody tfoot "
                       "caption form legend figcaption details summary center option".split())
+CELLS = {"td", "th"}
+SECTION_ENDS = set("thead tbody tfoot tr td th caption".split())
 #: An opening tag closes an open element of these, unless a boundary lies between.
-IMPLIED_END = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option",
-               "thead": "thead tbody tfoot tr td th caption", "tbody": "thead tbody tfoot tr td th caption", "tfoot": "thead tbody tfoot tr td th caption",
-               "body": "head"}
-BOUNDARY = {"li": "ul ol", "dt": "dl", "dd": "dl", "option": "select datalist"}
+IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": CELLS, "th": CELLS, "option": {"option"},
+               "thead": SECTION_ENDS, "tbody": SECTION_ENDS, "tfoot": SECTION_ENDS, "body": {"head"}}
+BOUNDARY = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select", "datalist"}}
+TABLE, TABLE_PARTS = {"table"}, set("table tr tbody thead tfoot".split())
+PARAGRAPH, PARAGRAPH_BOUNDARY = {"p"}, set("table td th li button".split())
+HEAD, BODY = {"head"}, {"body"}
+#: Comments, tags (slash, name, attributes), other markup, and markup that the end of the page cuts short.
+MARKUP = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(/?)([a-zA-Z][^\s/>]*+)([^>=]*+(?:=(?:\s*+(?:"[^"]*"|'[^']*'))?+[^>=]*+)*+)>
+    |<[!?/][^>]*+>|<(?:[a-zA-Z!?]|/[^>])[^>]*+\Z""", re.S | re.X)
+#: The attributes that change what is shown.
+USED_ATTRIBUTES = re.compile("hidden|style|start|colspan|open", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*+)))?""")
+#: Elements whose content holds no tags, with their ends.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I) for tag in "script style title textarea iframe xmp noembed noframes".split()}
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
-SPACES = re.compile(r"[ \t\n\r\f]+")
+#: White space that is not already a single space.
+SPACES = re.compile(r"[\t\n\r\f][ \t\n\r\f]*+| [ \t\n\r\f]++")
 #: Deeper elements become children of the element at this depth, as browsers do.
 DEEPEST = 150
 #: Widest column that gets padded.
@@ -42,54 +56,80 @@ class Element:
     def __init__(self, tag: str, attributes: dict | None = None):
         a = self.attributes = attributes or {}
         self.tag, self.children = tag, []
-        self.hidden = tag in UNSEEN or "hidden" in a or tag == "dialog" and "open" not in a or bool(HIDDEN_STYLE.search(a.get("style") or ""))
+        self.hidden = tag in UNSEEN or tag == "dialog" and "open" not in a or bool(a) and ("hidden" in a or bool(HIDDEN_STYLE.search(a.get("style", ""))))
 
 
-class TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
+def _attributes(text: str) -> dict[str, str]:
+    """Attributes by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+class TreeBuilder:
+    """Builds the element tree of a page below ``root``."""
+
+    def __init__(self, html: str):
         self.root = Element("html")
         self.open = [self.root]
-
-    def _close(self, tags: str, boundary: str) -> None:
+        at = 0
+        while markup := MARKUP.search(html, at):
+            self._text(html[at:markup.start()])
+            at = markup.end()
+            slash, tag, attributes = markup.groups()
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if slash:
+                self._end(tag)
+                continue
+            self._start(tag, _attributes(attributes) if USED_ATTRIBUTES.search(attributes) else None)
+            if tag in RAW:
+                end = RAW[tag].search(html, at).start()
+                self._text(html[at:end], tag in ("title", "textarea"))
+                at = end
+        self._text(html[at:])
+
+    def _close(self, tags: set[str], boundary: set[str]) -> None:
         """Close the outermost open element of ``tags`` inside the nearest boundary."""
-        tags, boundary, at = tags.split(), boundary.split(), None
+        at = None
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in boundary:
+            tag = self.open[i].tag
+            if tag in boundary:
                 break
-            if self.open[i].tag in tags:
+            if tag in tags:
                 at = i
         if at:
             del self.open[at:]
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag: str, attributes: dict[str, str] | None) -> None:
         if tag == "html":
             return
         if tag in BLOCKS:
-            self._close("p", "table td th li button")
-            self._close("head", "body")
+            self._close(PARAGRAPH, PARAGRAPH_BOUNDARY)
+            self._close(HEAD, BODY)
         if tag in IMPLIED_END:
-            self._close(IMPLIED_END[tag], BOUNDARY.get(tag, "table"))
-        element = Element(tag, dict(attrs))
+            self._close(IMPLIED_END[tag], BOUNDARY.get(tag, TABLE))
+        element = Element(tag, attributes)
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < DEEPEST:
             self.open.append(element)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
-
-    def handle_endtag(self, tag):
+    def _end(self, tag: str) -> None:
         if tag == "br":
             self.open[-1].children.append(Element("br"))
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 return
-            if self.open[i].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
+            if self.open[i].tag in ("table", "td", "th") and tag not in TABLE_PARTS:
                 return
 
-    def handle_data(self, data):
-        self.open[-1].children.append(data.replace(BREAK, ""))
+    def _text(self, text: str, references: bool = True) -> None:
+        if text:
+            text = unescape(text) if references and "&" in text else text
+            self.open[-1].children.append(text.replace(BREAK, ""))
 
 
 def _lines(element: Element, depth: int = 0) -> list[str]:
@@ -188,10 +228,7 @@ def _table(table: Element) -> list[str]:
 
 def html_to_text(html: str | None) -> str:
     """All visible text of a page; null and empty pages give an empty text."""
-    builder = TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
-    return "\n".join(line.rstrip(" ") for line in _trimmed(_lines(builder.root)))
+    return "\n".join(line.rstrip(" ") for line in _trimmed(_lines(TreeBuilder(html or "").root)))
 
 
 def _texts(batches):
