@@ -155,12 +155,10 @@ def fit_detector(features: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> Fitte
     design = keep(M.assemble(features, columns).select("acct", "label", "features"))
     split = keep(M.stratified_split(features.select("acct", "label"), cfg))
     weight = M.class_weight(split)
-    n = design.count()
-    # Trees are grown level by level, one Spark job per level; small tables train faster in few
-    # partitions, large ones keep about 200k rows per task.
-    parts = max(1, min(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")) * 4,
-                       -(-n // 200_000)))
-    train = M.weighted_training_rows(design, split, weight).repartition(parts)
+    # The trees draw their row samples partition by partition.  Partitions that depend on the rows
+    # alone, in a fixed order, give the same trees on every cluster and after a lost executor.
+    parts = -(-max(1, design.count()) // 200_000)
+    train = M.weighted_training_rows(design, split, weight).repartition(parts, "acct").sortWithinPartitions("acct")
     model = M.train_classifier(train, cfg)
     return FittedDetector(model, columns, design, split, weight)
 
