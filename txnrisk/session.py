@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from functools import lru_cache
+from importlib import resources
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +65,21 @@ def _input_signature(spark: SparkSession, data_dir: str) -> str:
     return "|".join(sorted(parts))
 
 
+@lru_cache(maxsize=None)
+def _code_version() -> str:
+    """Digest of the package's source files, also when it is imported from an archive."""
+    digest, folders = hashlib.sha256(), [resources.files("txnrisk")]
+    while folders:
+        for entry in sorted(folders.pop().iterdir(), key=lambda e: e.name):
+            if entry.is_dir():
+                folders.append(entry)
+            elif entry.name.endswith(".py"):
+                digest.update(entry.name.encode() + b"\0" + entry.read_bytes())
+    return digest.hexdigest()
+
+
 def stage_key(spark: SparkSession, name: str, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> str:
-    h = hashlib.sha256(f"{name}|{_input_signature(spark, data_dir)}|{cfg!r}".encode()).hexdigest()[:20]
+    h = hashlib.sha256(f"{name}|{_input_signature(spark, data_dir)}|{cfg!r}|{_code_version()}".encode()).hexdigest()[:20]
     return f"{work_dir(spark)}/stages/{name}-{h}"
 
 
@@ -78,7 +93,7 @@ def staged_table(spark: SparkSession, name: str, data_dir: str, build, cfg: Risk
     """The output of an expensive stage, computed once per input version and configuration.
 
     The table is written under the work folder with a key made of the stage name, the input files'
-    sizes and modification times, and the configuration.  A later job (or a rerun after a failure)
+    sizes and modification times, the configuration and the package's code.  A later job (or a rerun after a failure)
     with the same inputs reads it instead of recomputing it.
     """
     path = stage_key(spark, name, data_dir, cfg)
