@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.config import LEDGER_COLUMNS, OPTIONAL_COLUMN_DEFAULTS
+from txnrisk.functions.scalars import ntd_amount
 
 LEDGER_TYPES = {
     "from_acct": "string", "from_acct_type": "string", "to_acct": "string", "to_acct_type": "string",
@@ -43,12 +44,23 @@ def default_columns(df: DataFrame) -> DataFrame:
 
 
 def typed_ledger(df: DataFrame) -> DataFrame:
-    """Check required columns, supply optional ones and cast to the canonical ledger schema."""
+    """Check required columns, supply optional ones and cast to the canonical ledger schema.
+
+    Some deliveries name the currency only in ``currency`` (``fx_currency`` once ingested).  It counts
+    for the amount but not for currency risk, so such amounts are converted to TWD here and keep a null
+    ``currency_type``, which converts at 1.
+    """
     absent = [c for c in REQUIRED_LEDGER if c not in df.columns]
     if absent:
         raise ValueError(f"ledger lacks required columns: {absent}")
+    paid_in = "fx_currency" if "fx_currency" in df.columns else "currency"
     if "currency_type" not in df.columns:
         df = df.withColumn("currency_type", F.lit(None).cast("string"))
+    elif paid_in == "currency":
+        paid_in = None
+    if paid_in in df.columns:
+        converted = ntd_amount(F.col("txn_amt").cast("double"), paid_in)
+        df = df.withColumn("txn_amt", F.when(F.col("currency_type").isNull(), converted).otherwise(F.col("txn_amt")))
     df = default_columns(df)
     return df.select(*[F.col(c).cast(LEDGER_TYPES[c]).alias(c) for c in LEDGER_COLUMNS])
 
