@@ -31,3 +31,13 @@ def test_signatures_and_likeness(spark):
     one, two = chains(texts[0]), chains(texts[2])
     assert [r.x for r in got] == [1.0, len(one & two) / len(one | two), 0.0, 1.0, 0.0]
     assert [r.y for r in got] == [1.0, 0.0, 0.0, 1.0, 0.0] and abs(got[1].apart) > 1
+
+
+def test_near_copies_without_anchors(spark):
+    words = [w for w in prose(7, 300) if w not in ANCHORS + SKIPPED]
+    changed, stray = [*words[:100], "changed", *words[101:]], [*words[:100], "the", *words[100:]]
+    texts = [" ".join(w) for w in (words, changed, stray, prose(8, 300))] + ["and or of to in on", "and or of to in with"]
+    s = [r.s for r in spot_signatures(documents(spark, texts), "text", "s").orderBy("doc_id").collect()]
+    pairs = spark.createDataFrame([(s[0], s[1]), (s[0], s[2]), (s[0], s[3]), (s[4], s[5])], "a array<int>, b array<int>")
+    one, other, unlike, common = [r.x for r in pairs.select(likeness(F.col("a"), F.col("b")).alias("x")).collect()]
+    assert one > 0.95 and other > 0.95 and unlike == 0 and common == 0.6
