@@ -55,3 +55,12 @@ def test_rows_without_ids_and_no_rows(spark):
     rows = spark.createDataFrame([(None, "a b c d e"), (7, "a b c d e"), (7, "a b c d e"), (9, "a b c d e")], "doc_id long, text string")
     assert sorted(map(tuple, J.jaccard_components(rows).collect()), key=str) == [(7, 1, 7), (7, 1, 7), (9, 1, 7), (None, 1, None)]
     assert J.jaccard_components(documents(spark, [])).count() == 0
+
+
+def test_sets_without_histogram_keep_their_partners():
+    sizes = np.array([1000, 900, 800, 799, 1250, 1251])
+    r = np.random.default_rng(1)
+    bins = [np.zeros(0, np.uint8), *(J.histogram(np.unique(r.integers(0, 1 << 64, n, np.uint64)) >> np.uint64(i)).astype(np.uint8) for i, n in enumerate(sizes[1:]))]
+    alone = J.may_be_similar(sizes[1:], bins[1:], 80)
+    assert not alone.any()
+    assert J.may_be_similar(sizes, bins, 80).tolist() == [True, True, True, False, True, False]

@@ -131,9 +131,14 @@ def _histogram_rows(n: int):
 
 
 def may_be_similar(sizes: np.ndarray, bins: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets have a partner that their histograms do not rule out; an empty histogram rules out nothing."""
-    keep = np.array([not len(b) for b in bins])
+    """Which sets have a partner that their histograms do not rule out.
+
+    An empty histogram rules out nothing: its set stays, and so do all sets of a size that can be similar to it.
+    """
     width = np.array([len(b) for b in bins])
+    keep = width == 0
+    for size in np.unique(sizes[width == 0]):
+        keep |= (100 * sizes >= percent * size) & (percent * sizes <= 100 * size)
     for w in np.unique(width[width > 0]):
         rows = np.flatnonzero((width == w) | (width == 2 * w))
         rows = rows[np.argsort(sizes[rows], kind="stable")]
