@@ -6,7 +6,7 @@ other page furniture have few, so the signatures describe the article and not it
 anchors, such as a list or one in another language, is described by the chains from all its content words.
 
 Fingerprints are compared by Jaccard similarity.  It cannot exceed the ratio of the set lengths, so
-fingerprints are partitioned by length, and only neighbouring partitions are compared.
+pairs whose lengths rule out a wanted similarity are not intersected.
 """
 
 from __future__ import annotations
