@@ -1,4 +1,4 @@
-"""Exact Jaccard join of documents on word n-grams through partition-and-enumerate signatures.
+"""Exact Jaccard join of documents on word n-grams through the signatures of parts.
 
 Two sets whose Jaccard similarity reaches the threshold differ in at most ``k`` elements, and ``k``
 follows from their sizes.  Split the domain of all shingles into more than ``k`` parts: at least one
