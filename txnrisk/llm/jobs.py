@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.bpe import encode_decode
 from txnrisk.llm.decontaminate import find_items
+from txnrisk.llm.exact_dedup import exact_duplicates
 from txnrisk.llm.html_text import render_pages
 from txnrisk.llm.ngram_join import jaccard_components
 from txnrisk.llm.toxicity import fit_toxicity, held_out, score_toxicity, training_rows
@@ -61,3 +62,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = fit_toxicity(training_rows(docs, read_table(spark, folder, "labels")))
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and which document of it stays."""
+    return exact_duplicates(read_table(spark, folder, "documents"))
