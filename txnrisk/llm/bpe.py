@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from txnrisk.session import ship_package
 
 WORD_START = re.compile(r"(?= \S)")
-#: Characters of text after which a block of documents ends.
-BLOCK_CHARS = 12_000_000
+#: Characters of text after which a block of documents ends.  Whole results take more room than digests.
+DIGEST_BLOCK, FULL_BLOCK = 12_000_000, 3_000_000
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -75,7 +75,12 @@ def _unpack_texts(lengths: bytes, letters: bytes) -> list[str]:
     return [joined[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _blocks(batches):
+def split_words(text: str) -> list[str]:
+    """The words of a text, which joined give the text again."""
+    return [word for word in WORD_START.split(text) if word]
+
+
+def _blocks(batches, size: int):
     """Cut documents into blocks: (name, document ids, word-number arrays, distinct words)."""
     def fresh():
         return [], [], defaultdict(count().__next__), xxhash.xxh3_64()
@@ -88,10 +93,10 @@ def _blocks(batches):
             name.update(text.encode())
             name.update(b"\0")
             ids.append(doc_id.as_py())
-            parts = WORD_START.split(text) if text else []
+            parts = split_words(text)
             rows.append(np.fromiter(map(words.__getitem__, parts), np.uint32, len(parts)))
             chars += len(text)
-            if chars >= BLOCK_CHARS:
+            if chars >= size:
                 yield name.intdigest() >> 1, ids, rows, list(words)
                 ids, rows, words, name = fresh()
                 chars = 0
@@ -99,18 +104,20 @@ def _blocks(batches):
         yield name.intdigest() >> 1, ids, rows, list(words)
 
 
-def _documents(batches):
-    for name, ids, rows, _ in _blocks(batches):
-        for at in range(0, len(ids), 512):
-            some = ids[at:at + 512]
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array([name] * len(some), pa.int64()), "doc_id": pa.array(some, pa.int64()),
-                "numbers": pa.array([_pack(r) for r in rows[at:at + 512]], pa.binary())})
+def _documents(size: int):
+    def run(batches):
+        for name, ids, rows, _ in _blocks(batches, size):
+            for at in range(0, len(ids), 512):
+                some = ids[at:at + 512]
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([name] * len(some), pa.int64()), "doc_id": pa.array(some, pa.int64()),
+                    "numbers": pa.array([_pack(r) for r in rows[at:at + 512]], pa.binary())})
+    return run
 
 
-def _words(buckets: int):
+def _words(buckets: int, size: int):
     def run(batches):
-        for name, _, _, words in _blocks(batches):
+        for name, _, _, words in _blocks(batches, size):
             numbers, texts = [[] for _ in range(buckets)], [[] for _ in range(buckets)]
             for i, word in enumerate(words):
                 b = zlib.crc32(word.encode()) % buckets
@@ -194,10 +201,11 @@ def encode_decode(docs: DataFrame, tokenizer_json: str, digests: bool = False) -
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = DIGEST_BLOCK if digests else FULL_BLOCK
     model = spark.sparkContext.broadcast(tokenizer_json)
     pieces = spark.sparkContext.broadcast(token_pieces(tokenizer_json))
-    documents = docs.mapInArrow(_documents, "block long, doc_id long, numbers binary")
-    words = (docs.mapInArrow(_words(buckets), "block long, bucket int, numbers binary, lengths binary, letters binary")
+    documents = docs.mapInArrow(_documents(size), "block long, doc_id long, numbers binary")
+    words = (docs.mapInArrow(_words(buckets, size), "block long, bucket int, numbers binary, lengths binary, letters binary")
              .repartition("bucket").mapInArrow(_encode(model), "block long, numbers binary, ids binary"))
     join = _join_back(pieces)
     both = documents.groupBy("block").cogroup(words.groupBy("block"))

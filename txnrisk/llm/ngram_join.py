@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.tables import connected_components, filter_ids, settled
+from txnrisk.llm.tables import connected_components, filter_ids, settled, text_slices
 from txnrisk.session import ship_package
 
 #: Odd multipliers that give each word of a shingle its own weight, and mix bits.
@@ -93,7 +93,7 @@ def _node(shingles: np.ndarray) -> int:
 
 def _sizes(n: int):
     def run(batches):
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             sets = [shingle_set(t.as_py(), n) for t in batch.column(1)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
@@ -103,7 +103,7 @@ def _sizes(n: int):
 
 def _signature_rows(n: int, percent: int):
     def run(batches):
-        for batch in batches:
+        for batch in text_slices(batches, 0):
             sets = [s for s in (shingle_set(t.as_py(), n) for t in batch.column(0)) if len(s)]
             if not sets:
                 continue
@@ -121,7 +121,7 @@ def histogram(shingles: np.ndarray) -> np.ndarray:
 
 def _histogram_rows(n: int):
     def run(batches):
-        for batch in batches:
+        for batch in text_slices(batches, 0):
             sets = [s for s in (shingle_set(t.as_py(), n) for t in batch.column(0)) if len(s)]
             yield pa.RecordBatch.from_pydict({
                 "node": pa.array([_node(s) for s in sets], pa.int64()),
@@ -164,7 +164,7 @@ def _screen(percent: int):
 
 def _set_rows(n: int):
     def run(batches):
-        for batch in batches:
+        for batch in text_slices(batches, 0):
             sets = [s for s in (shingle_set(t.as_py(), n) for t in batch.column(0)) if len(s)]
             yield pa.RecordBatch.from_pydict({
                 "node": pa.array([_node(s) for s in sets], pa.int64()),

@@ -10,7 +10,8 @@ match ends.  The table is kept sparse in two ways:
   occurrence of the ``c`` words lies exactly one smallest period back, so that one lag per word is enough
   however often a word occurs.
 
-Time grows with ``n log n`` in the number of words, and memory with the longest text.
+Short texts are searched together.  Time grows with ``n log n`` in the number of words, and memory with
+the longest text.
 """
 
 from __future__ import annotations
@@ -20,14 +21,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.tables import text_slices
 from txnrisk.session import ship_package
 
-#: Texts are searched together until they hold about so many bytes; a text is never divided.
-BLOCK_BYTES = 4_000_000
 RESULT = "doc_id long, runs array<struct<start:long,length:long,period:long>>, collapsed string"
 
 
@@ -97,14 +96,9 @@ def _batches(least_words: int, least_rounds: int):
                         ("collapsed", pa.string())])
 
     def run(batches):
-        for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(False))
-            cuts = np.flatnonzero(np.diff(sizes // BLOCK_BYTES)) + 1
-            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
-                texts = [(t.as_py() or "").encode() for t in batch.column(1).slice(a, b - a)]
-                runs, collapsed = zip(*_search(texts, least_words, least_rounds)) if texts else ((), ())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(runs, schema.field(1).type),
-                                                  pa.array(collapsed, pa.string())], schema=schema)
+        for batch in text_slices(batches, 1):
+            runs, collapsed = zip(*_search([(t.as_py() or "").encode() for t in batch.column(1)], least_words, least_rounds))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, schema.field(1).type), pa.array(collapsed, pa.string())], schema=schema)
     return run
 
 

@@ -1,7 +1,12 @@
-"""Small helpers that the corpus operators share: id filters with a size check, and components."""
+"""Small helpers that the corpus operators share: id filters with a size check, slices of texts, and components."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +31,17 @@ def filter_ids(df: DataFrame, ids: DataFrame, column: str, how: str) -> DataFram
     return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, column, how)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches where ``column`` has held about ``size`` more bytes, so that Python holds few texts at a time.
+
+    A text is never divided.
+    """
+    for batch in batches:
+        held = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(held // size)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges(a, b)`` with the smallest node it is connected to: ``node, label``.
 

@@ -161,18 +161,18 @@ def _score(model):
                     found.update(features)
                 z = bias + sum(weights[f] for f in sorted(found))
                 scores.append(float(1 / (1 + np.exp(-z))))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "score": pa.array(scores, pa.float64()), "text": batch.column(1)})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "score": pa.array(scores, pa.float64())})
     return run
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score, text`` of every row of ``docs``; the score lies between 0 and 1.
+    """``doc_id, score`` of every row of ``docs``; the score lies between 0 and 1.
 
     Null and empty texts get the score of a text without features.
     """
     ship_package(docs.sparkSession)
     told = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_score(told), "doc_id long, score double, text string")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_score(told), "doc_id long, score double")
 
 
 def held_out() -> F.Column:
