@@ -3,15 +3,19 @@
 import os
 import tempfile
 
+import numpy as np
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from tests.conftest import sf_dir
+from tests.compare import assert_same, rows_of
+from tests.conftest import duck, sf_dir
+from txnrisk.plans.graph_sql import STREAM_ACCOUNT_PROFILES_SQL, STREAM_STRUCTURING_ALERTS_SQL
 from txnrisk.streaming import jobs as SJ
+from txnrisk.streaming.keyed import KeyedTable
 
 
 def _split_copy(spark, src, dst, parts=3):
     """Copy the ledger into several files so that a stream sees several micro-batches."""
-    import pyarrow.parquet as pq
-
     os.makedirs(dst, exist_ok=True)
     whole = pq.read_table(f"{src}/transfers.parquet")
     step = -(-whole.num_rows // parts)
@@ -31,22 +35,56 @@ def test_ingest_restart_is_exactly_once(spark):
     assert spark.read.parquet(table).count() == first == n
 
 
-def test_profiles_over_several_batches_equal_batch_answer(spark):
+def test_profiles_hold_one_row_per_key_after_every_batch(spark, monkeypatch):
     work = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(work, "in")
     _split_copy(spark, sf_dir("sf0.01"), src)
     alerts = spark.read.parquet(f"{sf_dir('sf0.01')}/alerts.parquet")
-    table, ck = os.path.join(work, "profiles"), os.path.join(work, "ck")
-    SJ.upsert_stream(SJ.profile_stream(SJ.parquet_stream(spark, src, "transfers"), alerts), table, ck)
-    got = {(r["acct"], r["side"]): (r["rows"], r["txn_cnt"], r["amt_sum"], r["last_day"])
-           for r in SJ.current_rows(spark, table, ["acct", "side"]).collect()}
-    batch = SJ.stream_account_profiles(spark, sf_dir("sf0.01"))
-    want = {(r["acct"], r["side"]): (r["rows"], r["txn_cnt"], r["amt_sum"], r["last_day"])
-            for r in batch.collect()}
-    assert got.keys() == want.keys()
-    for k, (rows, cnt, amt, last) in got.items():
-        w = want[k]
-        assert (rows, cnt, last) == (w[0], w[1], w[3]) and abs(amt - w[2]) <= 1e-9 * max(1.0, abs(w[2]))
+    table, rows = SJ.profile_table(spark, f"{work}/profiles"), []
+
+    def fold(batch, number, merge=table.fold):
+        merge(batch, number)
+        now = table.read()
+        rows.append((now.count(), now.select("acct", "side").distinct().count()))
+    monkeypatch.setattr(table, "fold", fold)
+    SJ.merge_stream(SJ.allowed_legs(SJ.parquet_stream(spark, src, "transfers"), alerts), table, SJ.side_totals, f"{work}/ck")
+    assert len(rows) == 3 and all(n == keys > 0 for n, keys in rows)
+    # The folders of one version and the last state: nothing piles up.
+    assert len([f for f in os.listdir(f"{work}/profiles") if not f.startswith(".")]) <= 4
+    got = table.read().select("acct", "side", "rows", "txn_cnt", "amt_sum", "last_day")
+    assert_same(rows_of(got), duck(sf_dir("sf0.01")).execute(STREAM_ACCOUNT_PROFILES_SQL).fetchall())
+
+
+def test_keyed_table_merges_a_repeated_batch_once(spark, tmp_path):
+    table = lambda: KeyedTable(spark, f"{tmp_path}/t", ["k"], {"n": F.sum("n")}, F.floor(F.col("k") / 10))
+    batch = lambda *rows: spark.createDataFrame(rows, "k int, n long")
+    assert table().fold(batch((1, 1), (12, 1), (1, 2)), 0) == [0, 1]
+    table().fold(batch((1, 1), (12, 1), (1, 2)), 0)  # repeated after a stop
+    untouched = {f for f in os.listdir(tmp_path / "t") if f.startswith("batch-0")}
+    table().fold(batch((15, 5)), 1)
+    table().fold(batch(), 2)
+    assert sorted(map(tuple, table().read().collect())) == [(1, 3), (12, 1), (15, 5)]
+    assert sorted(map(tuple, table().read([0]).collect())) == [(1, 3)] and table().read([7]).count() == 0
+    assert untouched <= set(os.listdir(tmp_path / "t"))
+
+
+def test_structuring_alerts_do_not_depend_on_arrival(spark, tmp_path):
+    """Rows in random order over several files, and a stop before the last ones arrive."""
+    whole = pq.read_table(f"{sf_dir('sf0.01')}/transfers.parquet")
+    whole = whole.take(np.random.default_rng(3).permutation(whole.num_rows))
+    os.makedirs(tmp_path / "in")
+    sizes = [0, 5000, 9000, whole.num_rows - 500, whole.num_rows]
+    write = lambda i: pq.write_table(whole.slice(sizes[i], sizes[i + 1] - sizes[i]), f"{tmp_path}/in/transfers.parquet.{i}")
+    for i in range(3):
+        write(i)
+    watch = lambda: SJ.watch_structuring(SJ.parquet_stream(spark, f"{tmp_path}/in", "transfers"), f"{tmp_path}/out").read()
+    first = {(r.acct, r.txn_date) for r in watch().collect()}
+    write(3)
+    got = watch().select("acct", "txn_date", "found.senders", "found.transfers", "found.ntd_sum")
+    want = duck(sf_dir("sf0.01")).execute(STREAM_STRUCTURING_ALERTS_SQL).fetchall()
+    assert_same(rows_of(got), want)
+    assert first <= {r[:2] for r in want} and len(want) > 20
+    assert_same(rows_of(SJ.stream_structuring_alerts(spark, sf_dir("sf0.01"))), want)
 
 
 def test_daily_volume_counts_every_late_row(spark):

@@ -61,6 +61,9 @@ class RiskConfig:
     business_hours: tuple[int, int] = (9, 18)
     small_amount_ntd: float = 1000.0
     risk_round_places: int = 4
+    # Structuring: small receipts from so many senders within so many days.
+    structuring_days: int = 7
+    structuring_senders: int = 5
     # Graph network.
     gcn_layers: int = 3
     gcn_hidden: int = 64

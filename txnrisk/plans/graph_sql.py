@@ -147,6 +147,14 @@ STREAM_DAILY_CHANNEL_VOLUME_SQL = f"""SELECT txn_date, channel_type, count(*) AS
 
 STREAM_ALERT_CUTOFFS_SQL = ALERT_CUTOFFS_SQL
 
+STREAM_STRUCTURING_ALERTS_SQL = f"""WITH small AS (
+  SELECT to_acct AS acct, txn_date, from_acct AS sender, txn_amt * ({RATE_SQL}) AS ntd FROM transfers
+  WHERE txn_date IS NOT NULL AND to_acct <> from_acct AND txn_amt * ({RATE_SQL}) < 1000),
+days AS (SELECT DISTINCT acct, txn_date FROM small)
+SELECT d.acct, d.txn_date, count(DISTINCT s.sender) AS senders, count(*) AS transfers, sum(s.ntd) AS ntd_sum
+FROM days d JOIN small s ON s.acct = d.acct AND s.txn_date BETWEEN d.txn_date - 6 AND d.txn_date
+GROUP BY ALL HAVING count(DISTINCT s.sender) >= 5"""
+
 FLAGGED_ACCOUNT_DOSSIER_SQL = f"""WITH flags AS ({FLAG_ACCOUNTS_SQL}), flagged AS (SELECT DISTINCT acct FROM flags WHERE label = 1),
 traded AS (WITH {LEGS_CTE} SELECT from_acct, to_acct, txn_date, ntd FROM enriched WHERE from_acct <> to_acct),
 sides AS (SELECT from_acct AS acct, to_acct AS partner, 1 AS sent, ntd, txn_date FROM traded
