@@ -64,6 +64,12 @@ class RiskConfig:
     # Structuring: small receipts from so many senders within so many days.
     structuring_days: int = 7
     structuring_senders: int = 5
+    # Money sent on within so many days of its receipt passes through fast.
+    fast_days: int = 2
+    # PageRank: share of the rank that follows transfers, passes between two checks, and the growth to stop at.
+    pagerank_damping: float = 0.85
+    pagerank_passes: int = 6
+    pagerank_growth: float = 2e-4
     # Graph network.
     gcn_layers: int = 3
     gcn_hidden: int = 64

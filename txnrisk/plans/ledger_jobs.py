@@ -16,6 +16,8 @@ from txnrisk.operators import cutoff as C
 from txnrisk.operators import features as FE
 from txnrisk.operators import pairs as P
 from txnrisk.operators import profiles as PR
+from txnrisk.operators.centrality import pagerank
+from txnrisk.operators.flows import pass_through
 from txnrisk.session import keep, staged_table
 from txnrisk.sources.tables import Inputs, load_inputs
 
@@ -262,6 +264,20 @@ def account_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.min("low"), F.lit(0.0)).alias("min_ntd"), F.coalesce(F.max("high"), F.lit(0.0)).alias("max_ntd"))
 
 
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the money an account receives it sends on, and how much of it within two days."""
+    i = load_inputs(spark, data_dir)
+    return C.label_accounts(pass_through(C.complete_transfers(_allowed(i))), i.alerts)
+
+
+def account_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every account in the network of allowed transfers."""
+    allowed = keep(_allowed(load_inputs(spark, data_dir)))
+    ranks = pagerank(C.account_universe(allowed), C.complete_transfers(allowed))
+    allowed.unpersist()
+    return ranks
+
+
 # ---------------------------------------------------------------- validation report
 
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
