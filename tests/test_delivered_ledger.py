@@ -1,7 +1,7 @@
 """Delivered CSV lines become the ledger that the feature jobs read."""
 
 from tests.conftest import sf_dir
-from txnrisk.plans.ledger_jobs import account_flow_summary, convert_currency
+from txnrisk.plans.ledger_jobs import account_flow_summary, alert_cutoffs, convert_currency
 from txnrisk.sources.deliveries import ingest_deliveries
 from txnrisk.sources.tables import load_inputs, table, typed_ledger
 
@@ -33,3 +33,15 @@ def test_delivered_files_reach_the_features(spark, tmp_path):
     inputs = load_inputs(spark, folder)
     assert inputs.transfers.count() > 0 and inputs.score_list.count() > 0
     assert account_flow_summary(spark, folder).count() > 0
+
+
+def test_a_later_file_corrects_an_earlier_one(spark, tmp_path):
+    # Lines made up for the test: the correction stands on an earlier line than the date it replaces.
+    lines = [*LINES, ("in2/acct_alert.csv", 1, "acct,event_date"), ("in2/acct_alert.csv", 2, "y,9"),
+             ("in/acct_alert.csv", 3, "y,3"), ("in2/acct_predict.csv", 1, "acct"), ("in2/acct_predict.csv", 2, "c"), ("in2/acct_predict.csv", 3, "a")]
+    folder = f"{tmp_path}/ingested"
+    ingest_deliveries(spark.createDataFrame(lines, "file string, line_no int, line string"), folder)
+    assert {r.acct: r.cutoff_offset for r in alert_cutoffs(spark, folder).collect()} == {"z": 5, "y": 9}
+    listed = table(spark, folder, "score_list").orderBy("line_no").collect()
+    assert [(r.line_no, r.file, r.file_line_no, r.acct) for r in listed] == [
+        (0, "in/acct_predict.csv", 2, "a"), (1, "in2/acct_predict.csv", 2, "c"), (2, "in2/acct_predict.csv", 3, "a")]

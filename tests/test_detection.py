@@ -1,6 +1,7 @@
 """The detection job from features to scores, with a small network and few trees."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from tests.conftest import sf_dir
 from txnrisk import session
 from txnrisk.config import DEFAULT_CONFIG
 from txnrisk.plans import model_jobs, pipeline
+from txnrisk.sources.deliveries import load_alerts_csv, load_score_list_csv, load_transfers_csv
+from txnrisk.sources.tables import table
 
 CFG = replace(DEFAULT_CONFIG, gcn_hidden=4, gcn_output=3, gcn_epochs=1, gbt_trees=10)
 
@@ -51,3 +54,24 @@ def test_changed_code_makes_new_stages(spark, monkeypatch):
     before = session.stage_key(spark, "features", sf_dir("sf0.001"))
     monkeypatch.setattr(session, "_code_version", lambda: "other")
     assert session.stage_key(spark, "features", sf_dir("sf0.001")) != before
+
+
+def test_delivered_lines_get_a_flag_and_a_file(spark):
+    d = sf_dir("sf0.001")
+    rows = pipeline.detect_from_deliveries(spark, d, date(2025, 6, 1), CFG).orderBy("file", "line_no").collect()
+    listed = load_score_list_csv(table(spark, d, "csv_lines")).orderBy("file", "line_no").collect()
+    assert [(r.file, r.line_no, r.acct) for r in rows] == [tuple(r) for r in listed]
+    assert all(len({r.label for r in rows if r.acct == a}) == 1 for a in {r.acct for r in rows})
+    lines = load_transfers_csv(table(spark, d, "csv_lines")).where("from_acct is not null")
+    sent = {r.from_acct: r.n for r in lines.groupBy("from_acct").agg(F.count("txn_amt").alias("n")).collect()}
+    alerted = {r.acct for r in load_alerts_csv(table(spark, d, "csv_lines")).collect()}
+    assert all(r.from_txn_cnt <= sent.get(r.acct, 0) for r in rows) and any(r.from_txn_cnt for r in rows if r.acct not in alerted)
+    path = f"{session.job_dir(spark, 'delivered_submissions', d)}/submission_2025-06-01_FINAL.csv"
+    written = spark.sparkContext.textFile(path).collect()
+    assert written == ["acct,label", *(f"{r.acct},{r.label}" for r in rows)]
+
+
+def test_embeddings_are_compared_on_the_same_accounts(spark):
+    plain, wide = pipeline.detect_accounts_quality(spark, sf_dir("sf0.001"), CFG).orderBy("feature_set").collect()
+    assert (plain.feature_set, wide.feature_set) == ("plain", "with_embeddings")
+    assert plain[1:4] == wide[1:4] and plain.val_rows > 0 and 0 <= plain.pr_auc <= 1

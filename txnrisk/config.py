@@ -91,6 +91,9 @@ class RiskConfig:
     gbt_feature_subset: str = "0.8"
     gbt_seed: int = 42
     score_clip: float = 1e-6
+    # Backtest: snapshot days for training and testing, and the days ahead in which an alert counts.
+    backtest_days: tuple[int, int] = (61, 91)
+    backtest_horizon: int = 30
     # Threshold search.
     grid_points: int = 500
     grid_low: float = 0.1

@@ -17,10 +17,13 @@ from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.session import work_dir
 
 
-def _received(shares: DataFrame, values: DataFrame) -> DataFrame:
-    """``acct, value``: what each receiver gets from the senders in ``values``."""
-    return (shares.join(values, shares["src"] == values["acct"]).groupBy("dst").agg(F.sum(F.col("share") * F.col("value")).alias("value"))
-            .withColumnRenamed("dst", "acct"))
+def _passed_on(shares: DataFrame, values: DataFrame) -> DataFrame:
+    """``acct, value``: what each sender in ``values`` passes on to each of its receivers."""
+    return shares.join(values, shares["src"] == values["acct"]).select(F.col("dst").alias("acct"), (F.col("share") * F.col("value")).alias("value"))
+
+
+def _sums(values: DataFrame) -> DataFrame:
+    return values.groupBy("acct").agg(F.sum("value").alias("value"))
 
 
 def pagerank(accounts: DataFrame, transfers: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -40,7 +43,7 @@ def pagerank(accounts: DataFrame, transfers: DataFrame, cfg: RiskConfig = DEFAUL
     first = senders.join(receivers, "acct", "left_anti").withColumn("value", F.lit(1.0))
     core = senders.join(receivers, "acct", "left_semi")
     one = core.withColumn("value", F.lit(1.0))
-    fixed = one.union(_received(shares, first).join(core, "acct", "left_semi")).groupBy("acct").agg(F.sum("value").alias("value")).checkpoint()
+    fixed = _sums(one.union(_passed_on(shares, first).join(core, "acct", "left_semi"))).checkpoint()
     inner = (shares.join(core.withColumnRenamed("acct", "src"), "src", "left_semi").join(core.withColumnRenamed("acct", "dst"), "dst", "left_semi")
              .repartition("src").persist())
 
@@ -48,12 +51,12 @@ def pagerank(accounts: DataFrame, transfers: DataFrame, cfg: RiskConfig = DEFAUL
     while grown is None or grown > cfg.pagerank_growth:
         now = values
         for _ in range(passes):
-            now = fixed.union(_received(inner, now)).groupBy("acct").agg(F.sum("value").alias("value"))
+            now = _sums(fixed.union(_passed_on(inner, now)))
         now = now.checkpoint()
         grown = now.join(values.withColumnRenamed("value", "before"), "acct").agg(F.max(1 - F.col("before") / F.col("value"))).first()[0] or 0.0
         values = now
     inner.unpersist()
 
-    ranks = accounts.select("acct").join(_received(shares, first.union(values)), "acct", "left").select("acct", (1 + F.coalesce("value", F.lit(0.0))).alias("value")).checkpoint()
+    ranks = _sums(accounts.select("acct", F.lit(1.0).alias("value")).union(_passed_on(shares, first.union(values)))).checkpoint()
     total = ranks.agg(F.sum("value")).first()[0]
     return ranks.select("acct", (F.col("value") / F.lit(total or 1.0)).alias("pagerank"))

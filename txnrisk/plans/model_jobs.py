@@ -148,6 +148,17 @@ class FittedDetector:
     weight: DataFrame
 
 
+def fit_rows(design: DataFrame, split: DataFrame, weight: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> GBTClassificationModel:
+    """Fit the boosted trees on the training rows of ``split``.
+
+    The trees draw their row samples partition by partition.  Partitions that depend on the rows alone, in a
+    fixed order, give the same trees on every cluster and after a lost executor.
+    """
+    parts = -(-max(1, design.count()) // 200_000)
+    train = M.weighted_training_rows(design, split, weight).repartition(parts, "acct").sortWithinPartitions("acct")
+    return M.train_classifier(train, cfg)
+
+
 def fit_detector(features: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> FittedDetector:
     """Split, weight and fit the boosted trees on a labelled feature table."""
     features = keep(features)
@@ -155,12 +166,7 @@ def fit_detector(features: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> Fitte
     design = keep(M.assemble(features, columns).select("acct", "label", "features"))
     split = keep(M.stratified_split(features.select("acct", "label"), cfg))
     weight = M.class_weight(split)
-    # The trees draw their row samples partition by partition.  Partitions that depend on the rows
-    # alone, in a fixed order, give the same trees on every cluster and after a lost executor.
-    parts = -(-max(1, design.count()) // 200_000)
-    train = M.weighted_training_rows(design, split, weight).repartition(parts, "acct").sortWithinPartitions("acct")
-    model = M.train_classifier(train, cfg)
-    return FittedDetector(model, columns, design, split, weight)
+    return FittedDetector(fit_rows(design, split, weight, cfg), columns, design, split, weight)
 
 
 def validation_scores(fit: FittedDetector) -> DataFrame:

@@ -28,9 +28,10 @@ from txnrisk.operators import thresholds as T
 from txnrisk.plans import model_jobs as MJ
 from txnrisk.plans.embedding_jobs import node_embeddings
 from txnrisk.plans.graph_jobs import build_subgraph
-from txnrisk.session import job_dir, keep, stage_exists, stage_key, staged_table, work_dir
+from txnrisk.session import job_dir, keep, stage_exists, stage_key, staged_folder, staged_table
+from txnrisk.sources.deliveries import ingest_deliveries
 from txnrisk.sources.submission import read_submission, write_submission
-from txnrisk.sources.tables import load_inputs
+from txnrisk.sources.tables import load_inputs, table
 
 
 def embedding_columns(cfg: RiskConfig = DEFAULT_CONFIG) -> list[str]:
@@ -64,9 +65,8 @@ def _model_stage(spark: SparkSession, data_dir: str, cfg: RiskConfig, design_fea
     return fit
 
 
-def detection_stages(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG,
-                     with_embeddings: bool = True):
-    """Stages 1-5; returns the fitted detector, validation scores and scoring-list scores."""
+def detection_features(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The staged feature table with category counts, from the staged ledger of allowed transfers."""
     inputs = load_inputs(spark, data_dir)
     allowed = staged_table(spark, "allowed_ledger", data_dir,
                            lambda: C.leakage_cutoff(inputs.transfers, inputs.alerts, cfg), cfg)
@@ -75,7 +75,13 @@ def detection_stages(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAU
         vocab = PR.collect_vocabulary(allowed)
         return FE.keyed_by_account(FE.feature_table(allowed, inputs.alerts, cfg, vocabulary=vocab))
 
-    features = staged_table(spark, "feature_table", data_dir, build_features, cfg)
+    return staged_table(spark, "feature_table", data_dir, build_features, cfg)
+
+
+def detection_stages(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG,
+                     with_embeddings: bool = True):
+    """Stages 1-5; returns the fitted detector, validation scores and scoring-list scores."""
+    inputs, features = load_inputs(spark, data_dir), detection_features(spark, data_dir, cfg)
     if with_embeddings:
         features = features_with_embeddings(features, node_embeddings(spark, data_dir, cfg), cfg)
     tag = "with_embeddings" if with_embeddings else "without_embeddings"
@@ -101,8 +107,29 @@ def detect_accounts_to(spark: SparkSession, data_dir: str, out_dir: str, run_dat
 
 def detect_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag per scoring line, after writing today's submission under the work folder."""
-    out = f"{work_dir(spark)}/submissions"
-    return detect_accounts_to(spark, data_dir, out, _dt.date.today())
+    return detect_accounts_to(spark, data_dir, job_dir(spark, "submissions", data_dir), _dt.date.today())
+
+
+def detect_from_deliveries(spark: SparkSession, data_dir: str, run_date: _dt.date | None = None, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """A flag for every delivered scoring line, with the amounts behind it, straight from the delivered CSV files.
+
+    The typed tables and the quarantine of malformed lines are staged; the submission file goes to the lasting folder of
+    this job.  A missing file or column stops the job.
+    """
+    tables = staged_folder(spark, "deliveries", data_dir, lambda folder: ingest_deliveries(table(spark, data_dir, "csv_lines"), folder, cfg), cfg)
+    flags = detect_accounts_to(spark, tables, job_dir(spark, "delivered_submissions", data_dir), run_date or _dt.date.today(), cfg)
+    sums = {"from_txn_cnt": 0, "from_amt_sum": 0.0, "to_txn_cnt": 0, "to_amt_sum": 0.0}
+    lines = table(spark, tables, "score_list").select("file", F.col("file_line_no"), "line_no", "acct")
+    found = lines.join(flags.select("line_no", "label"), "line_no").join(detection_features(spark, tables, cfg).select("acct", *sums), "acct", "left")
+    return found.fillna(sums).select("file", F.col("file_line_no").alias("line_no"), "acct", *sums, "label")
+
+
+def detect_accounts_quality(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Validation quality of the detector with and without graph embeddings, on the same split."""
+    def quality(name: str, with_embeddings: bool) -> DataFrame:
+        _, val, _ = detection_stages(spark, data_dir, cfg, with_embeddings)
+        return MJ.quality_from_scores(val).select(F.lit(name).alias("feature_set"), "val_rows", "val_positives", "base_rate", "pr_auc")
+    return quality("plain", False).union(quality("with_embeddings", True))
 
 
 def write_alerts(spark: SparkSession, data_dir: str, run_date: _dt.date | None = None) -> DataFrame:

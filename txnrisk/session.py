@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import lru_cache
 from importlib import resources
 
@@ -110,6 +111,21 @@ def staged_table(spark: SparkSession, name: str, data_dir: str, build, cfg: Risk
     return spark.read.parquet(path)
 
 
+def staged_folder(spark: SparkSession, name: str, data_dir: str, build: Callable[[str], object], cfg: RiskConfig = DEFAULT_CONFIG) -> str:
+    """A folder of tables that ``build(folder)`` writes once per input version and configuration."""
+    path = stage_key(spark, name, data_dir, cfg)
+    if not stage_exists(spark, path):
+        tmp = f"{path}.part-{uuid.uuid4().hex[:8]}"
+        build(tmp)
+        jvm = spark.sparkContext._jvm
+        src = jvm.org.apache.hadoop.fs.Path(tmp)
+        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{tmp}/_SUCCESS"), True).close()
+        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(path)) and not stage_exists(spark, path):
+            raise RuntimeError(f"could not publish stage {path}")
+    return path
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``txnrisk`` importable in Python workers (once per session).
 
