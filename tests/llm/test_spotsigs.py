@@ -1,6 +1,7 @@
 """Spot signatures against a plain Python version."""
 
 import re
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ def chains(text):
         if w in ANCHORS and before < len(content):
             found.add((w, *content[before:before + 3]))
         before += w not in ANCHORS + SKIPPED
-    return found
+    return found | {tuple(content[i:i + 3]) for i, w in enumerate(content[:-2] or content[:1]) if i == 0 or zlib.crc32(w.encode()) % 4 == 0}
 
 
 def test_signatures_and_likeness(spark):
@@ -41,3 +42,17 @@ def test_near_copies_without_anchors(spark):
     pairs = spark.createDataFrame([(s[0], s[1]), (s[0], s[2]), (s[0], s[3]), (s[4], s[5])], "a array<int>, b array<int>")
     one, other, unlike, common = [r.x for r in pairs.select(likeness(F.col("a"), F.col("b")).alias("x")).collect()]
     assert one > 0.95 and other > 0.95 and unlike == 0 and common == 0.6
+
+
+def test_likeness_has_no_jump(spark):
+    """Ten anchors among 319 to 321 content words: texts that differ by a word are always alike."""
+    words = [w for w in prose(11, 400) if w not in ANCHORS + SKIPPED]
+    texts = []
+    for n in (319, 320, 321):
+        text = words[:n]
+        for i in range(10):
+            text.insert(i * 30, "the")
+        texts.append(" ".join(text))
+    s = [r.s for r in spot_signatures(documents(spark, texts), "text", "s").orderBy("doc_id").collect()]
+    got = spark.createDataFrame([(s[0], s[1]), (s[1], s[2]), (s[0], s[2])], "a array<int>, b array<int>").select(likeness(F.col("a"), F.col("b")).alias("x"))
+    assert min(r.x for r in got.collect()) > 0.9

@@ -33,6 +33,14 @@ def test_models_generalise(spark):
     assert sum(r.verdict == v for r, v in zip(got, ["block"] * 50 + ["allow"] * 50)) >= 95
 
 
+def test_models_read_the_query(spark):
+    # Made up for the test: the pages differ only behind the question mark.
+    names = prose(6, 300)
+    urls = [f"http://{n}.{'bad' if i % 2 else 'good'}/go?to={'casino-win' if i % 2 else 'library'}" for i, n in enumerate(names)]
+    got = judged(spark, [*urls, "http://x.org/go?to=casino-win", "http://x.org/go?to=library", "http://x.org/go#library"], [("bad", "/", "block"), ("good", "/", "allow")])
+    assert [r.verdict for r in got[300:]] == ["block", "allow", "allow"] and {r.path for r in got} == {"/go"}
+
+
 def test_without_rules_or_rows(spark):
     assert {r.verdict for r in judged(spark, ["http://a.com/", None], [])} == {"allow"}
     assert judge_urls(spark.createDataFrame([], PAGES), URL_RULES).count() == 0

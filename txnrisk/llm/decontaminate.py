@@ -3,8 +3,8 @@
 1. Every five-word shingle of a document that also occurs in an item proposes a window: the item's
    length, laid so that the two shingles coincide.  A window without a shared shingle has similarity 0.
 2. Windows and items get a 64-bit SimHash of their words.  The bits are cut into one block more than the
-   Hamming radius, so any two fingerprints within the radius agree on a whole block; windows meet the
-   items of their length through these blocks.
+   Hamming radius, so any two fingerprints within the radius agree on a whole block; a window meets the
+   items that proposed it through these blocks.
 3. What lies within the radius is verified: Jaccard similarity of the shingles, weighted by how often each
    occurs.
 """
@@ -51,7 +51,7 @@ def weighted_similarity(a: str, b: str) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
-def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 12) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 20) -> DataFrame:
     """Documents that contain an item of ``items(item_id, text)``: ``doc_id, item_id, start, n_words,
     distance, similarity``, one row per document and item with its most similar window.
 
@@ -63,19 +63,22 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radiu
     items = settled(items.select("item_id", F.size("item").alias("n_words"), simhash("item").alias("item_print"), shingles("item").alias("item_shingles")))
     docs = docs.where("doc_id is not null").select("doc_id", words(F.col("text")).alias("words"))
 
-    seeds = items.select("n_words", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
+    seeds = items.select("item_id", "n_words", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
     seeds = F.broadcast(seeds) if seeds.count() <= BROADCAST_IDS else seeds
     found = docs.select("doc_id", F.posexplode(shingles("words")).alias("place", "shingle")).join(seeds, "shingle")
-    windows = settled(found.select("doc_id", "n_words", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start")).distinct())
+    windows = settled(found.select("doc_id", "item_id", "n_words", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start")).distinct())
 
     texts = filter_ids(docs, windows, "doc_id", "left_semi")
     windows = (windows.join(texts, "doc_id").withColumn("window", F.slice("words", F.col("start") + 1, F.col("n_words")))
-               .select("doc_id", "start", "n_words", "window")
-               .select("doc_id", "start", "n_words", simhash("window").alias("print"), shingles("window").alias("shingles")))
-    key = ["n_words", "block", "value"]
-    near = (windows.withColumn("at", F.explode(hamming_blocks("print", radius))).select("*", "at.*")
-            .join(items.withColumn("at", F.explode(hamming_blocks("item_print", radius))).select("*", "at.*"), key)
-            .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))).where(F.col("distance") <= radius))
+               .select("doc_id", "item_id", "start", "n_words", "window")
+               .select("doc_id", "item_id", "start", "n_words", simhash("window").alias("print"), shingles("window").alias("shingles")))
+    index = items.select("item_id", "item_print", F.explode(hamming_blocks("item_print", radius)).alias("at")).select("item_id", "item_print", "at.*")
+    index = F.broadcast(index) if index.count() <= BROADCAST_IDS else index
+    met = (windows.withColumn("at", F.explode(hamming_blocks("print", radius))).select("*", "at.*").join(index, ["item_id", "block", "value"])
+           .withColumn("difference", F.col("print").bitwiseXOR(F.col("item_print"))).withColumn("distance", F.bit_count("difference")))
+    # Close fingerprints agree in many blocks; the first of them stands for the pair.
+    first = F.array_position(F.transform(hamming_blocks("difference", radius), lambda part: part["value"]), F.lit(0).cast("long")) - 1
+    near = met.where((F.col("distance") <= radius) & (F.col("block") == first)).join(items.select("item_id", "item_print", "item_shingles"), ["item_id", "item_print"])
     close = near.withColumn("similarity", weighted_similarity("shingles", "item_shingles")).where(F.col("similarity") >= similarity)
     best = close.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("distance"), -F.col("start"), "n_words", "start", "distance")).alias("best"))
     return best.select("doc_id", "item_id", "best.start", "best.n_words", "best.distance", "best.similarity")

@@ -2,8 +2,9 @@
 
 A signature is an anchor (an article or a form of "to be") with the chain of the three content words that
 follow it; other common words are skipped.  Running prose has many anchors, while menus, tables and
-other page furniture have few, so the signatures describe the article and not its frame.  A text with hardly any
-anchors, such as a list or one in another language, is described by the chains from all its content words.
+other page furniture have few, so the signatures describe mostly the article and not its frame.  Lists and texts in
+other languages have hardly any anchors.  So in every text some content words, picked by their checksum, begin
+a chain as well.
 
 Fingerprints are compared by Jaccard similarity.  It cannot exceed the ratio of the set lengths, so
 pairs whose lengths rule out a wanted similarity are not intersected.
@@ -25,16 +26,15 @@ SKIPPED = ("and or of to in on for with by from as at that this it he she they b
            "et ou de du des en dans pour par sur que qui ne pas il elle au aux avec "
            "y o del al en con por para que no se su lo como más").split()
 CHAIN = 3
-#: A text with fewer than one anchor in so many content words is not prose in a known language.
-SPARSE = 32
+#: One content word in so many begins a chain of its own.
+PICKED = 4
 
 
 def spot_signatures(df: DataFrame, text: str, to: str) -> DataFrame:
     """Add ``to``, the sorted distinct signatures of column ``text`` as 32-bit numbers.
 
-    A text with no or hardly any anchors also has a signature for the chain from each content word, or from
-    each word if all are common ones.  A text without words has a signature of its characters; a null or
-    empty text has none.
+    The first content word always begins a chain.  In a text of common words alone, each of them does.  A text
+    without words has a signature of its characters; a null or empty text has none.
     """
     common = sorted({*ANCHORS, *SKIPPED})
     letters = F.coalesce(F.col(text), F.lit(""))
@@ -48,15 +48,16 @@ def spot_signatures(df: DataFrame, text: str, to: str) -> DataFrame:
         chain = [F.get("_content", first + i) for i in range(CHAIN)]
         return F.when(anchor.isin(ANCHORS) & chain[0].isNotNull(), F.hash(anchor, *chain))
 
-    df = (df.withColumn("_spots", F.filter(F.transform("_common", signature), lambda s: s.isNotNull()))
-          .withColumn("_chained", F.when(F.size("_content") > 0, F.col("_content")).otherwise(F.col("_words"))))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_chained") - CHAIN, F.lit(0)))
-    every = F.transform(starts, lambda i: F.hash(*[F.get("_chained", i + n) for n in range(CHAIN)]))
-    sparse = (F.size("_spots") == 0) | (F.size("_spots") * SPARSE < F.size("_content"))
-    whole = (F.when((F.size("_words") > 0) & sparse, F.sort_array(F.array_union("_spots", every)))
-             .when(F.size("_words") > 0, F.sort_array(F.array_distinct("_spots")))
+    def chains(of: str, starts: Column) -> Column:
+        return F.transform(starts, lambda i: F.hash(*[F.get(of, i + n) for n in range(CHAIN)]))
+
+    df = df.withColumn("_spots", F.filter(F.transform("_common", signature), lambda s: s.isNotNull()))
+    whole_chains = lambda of: F.sequence(F.lit(0), F.greatest(F.size(of) - CHAIN, F.lit(0)))
+    picked = F.filter(whole_chains("_content"), lambda i: (i == 0) | (F.crc32(F.get("_content", i)) % PICKED == 0))
+    whole = (F.when(F.size("_content") > 0, F.sort_array(F.array_union("_spots", chains("_content", picked))))
+             .when(F.size("_words") > 0, F.sort_array(F.array_distinct(chains("_words", whole_chains("_words")))))
              .when(letters != "", F.array(F.hash(letters))).otherwise(F.array().cast("array<int>")))
-    return df.withColumn(to, whole).drop("_words", "_common", "_content", "_spots", "_chained")
+    return df.withColumn(to, whole).drop("_words", "_common", "_content", "_spots")
 
 
 def length_partition(signatures: Column, similarity: float = 0.8) -> Column:

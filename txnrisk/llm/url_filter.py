@@ -35,6 +35,11 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return host, path
 
 
+def after_host(url: Column) -> Column:
+    """Everything behind the host, with query and fragment; empty for null and for text without ``://``."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1), F.lit(""))
+
+
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest rule that fits the host or a parent domain and begins the path, or null."""
     out = None
@@ -97,13 +102,13 @@ def calibrate(judged: DataFrame, step: float = 0.01) -> float:
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` of every row of ``pages(page_id, url)``.
 
-    A null URL or one without ``://`` has an empty host and path, and the models judge it as such.  If
+    The models read host, path, query and fragment.  A null URL or one without ``://`` has an empty host and path, and the models judge it as such.  If
     the rules accept or reject nothing, the models know nothing and allow the rest.  Repeated rows and
     null ids are kept; other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
-    pages = pages.select("page_id", host.alias("host"), path.alias("path"))
-    pages = pages.withColumn("by_rule", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
+    pages = pages.select("page_id", host.alias("host"), path.alias("path"), after_host(F.col("url")).alias("rest"))
+    pages = pages.withColumn("by_rule", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "rest"))
     texts = settled(pages.select("text", F.col("by_rule.verdict").alias("verdict")).distinct())
     kinds = {r[0] for r in texts.select("verdict").distinct().collect()}
     if not {"allow", "block"} <= kinds:
