@@ -4,7 +4,7 @@ import gzip
 import tempfile
 
 from txnrisk.llm.html_text import html_to_text, render_pages
-from txnrisk.llm.warc import derive_records, field, parse_headers, sha1, write_warc
+from txnrisk.llm.warc import derive, derive_records, field, parse_headers, sha1, write_warc
 
 
 def test_layout():
@@ -23,6 +23,22 @@ def test_odd_markup():
     assert {page: html_to_text(page) for page in pages} == pages
 
 
+def test_tables_keep_their_columns():
+    cell = "word " * 30
+    page = f"<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table><table><tr><td>{cell}<td>x<tr><td>y<td>z</table>"
+    lines = html_to_text(page).split("\n")
+    assert lines[:3] == ["a  b  c", "   d  e", "f  g  h"]
+    assert {line.rstrip()[-1]: len(line) for line in lines[4:] if line[-1] in "xz"} == {"x": 62, "z": 62} and " ".join(lines[4:]).count("word") == 30
+    # Made up for the test: spans and lengths with far too many digits.
+    assert html_to_text(f"<table><tr><td colspan={'9' * 5000} rowspan='{'9' * 5000}'>a</table>b") == "a\n\nb"
+    assert derive(response(b"<p>a").replace(b"Content-Length: ", b"Content-Length: " + b"9" * 5000))[1]["record"].endswith("\r\n\r\na")
+
+
+def test_closed_details_show_their_summary():
+    assert html_to_text("<details><summary>more</summary>secret<p>x</details>z") == "more\nz"
+    assert html_to_text("<details open><summary>more</summary>secret</details>z") == "more\nsecret\nz"
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 5000 + "deep" + "</div>" * 9 + "<td>b</td></p></table>"
     pages = spark.createDataFrame([(1, None, ""), (2, "", ""), (2, "<", ""), (None, "a\0b", ""), (3, deep, ""), (4, "<p " + "x" * 200_000, "")], "page_id long, html string, text string")

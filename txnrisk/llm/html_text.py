@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from textwrap import wrap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,7 +37,7 @@ MARKUP = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))
     |<(/?)([a-zA-Z][^\s/>]*+)([^>=]*+(?:=(?:\s*+(?:"[^"]*"|'[^']*'))?+[^>=]*+)*+)>
     |<[!?/][^>]*+>|<(?:[a-zA-Z!?]|/[^>])[^>]*+\Z""", re.S | re.X)
 #: The attributes that change what is shown.
-USED_ATTRIBUTES = re.compile("hidden|style|start|colspan|open", re.I)
+USED_ATTRIBUTES = re.compile("hidden|style|start|colspan|rowspan|open", re.I)
 ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*+)))?""")
 #: Elements whose content holds no tags, with their ends.
 RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I) for tag in "script style title textarea iframe xmp noembed noframes".split()}
@@ -45,8 +46,11 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse
 SPACES = re.compile(r"[\t\n\r\f][ \t\n\r\f]*+| [ \t\n\r\f]++")
 #: Deeper elements become children of the element at this depth, as browsers do.
 DEEPEST = 150
-#: Widest column that gets padded.
-WIDEST = 60
+#: Cells before the last column are wrapped at this width.  Only a longer word makes a column wider, and none wider than
+#: the second number.
+WRAP, WIDEST = 60, 240
+#: Most columns and rows that a cell spans, by the HTML standard.
+SPANS = {"colspan": 1000, "rowspan": 65534}
 BREAK = "\0"
 
 
@@ -136,6 +140,8 @@ def _lines(element: Element, depth: int = 0) -> list[str]:
     """The lines of a block; an empty string is the margin of a block, also at either end."""
     if element.tag == "table":
         return _table(element)
+    if element.tag == "details" and "open" not in element.attributes:
+        element.children = [c for c in element.children if isinstance(c, Element) and c.tag == "summary"][:1]
     keep = element.tag in ("pre", "textarea")
     out: list[str] = []
     run: list[str] = []
@@ -192,10 +198,20 @@ def _trimmed(lines: list[str]) -> list[str]:
     return lines[a:b]
 
 
+def _span(cell: Element, name: str) -> int:
+    digits = re.fullmatch(r"\s*0*([0-9]+).*", cell.attributes.get(name) or "1", re.S)
+    return max(1, SPANS[name] if len(digits[1]) > 5 else min(int(digits[1]), SPANS[name])) if digits else 1
+
+
+def _wrapped(lines: list[str]) -> list[str]:
+    return [part for line in lines for part in (wrap(line, WRAP, break_long_words=False, break_on_hyphens=False) if len(line) > WRAP else [line])]
+
+
 def _table(table: Element) -> list[str]:
     """Rows with their cells in aligned columns; what stands outside of cells comes first."""
     rows: list[list[list[str]]] = []
     outside = Element("div")
+    taken: dict[int, int] = {}  # the last row that a cell from above fills, by column
 
     def walk(node: Element) -> None:
         for child in node.children:
@@ -206,9 +222,13 @@ def _table(table: Element) -> list[str]:
             elif child.tag in ("td", "th"):
                 if node.tag != "tr" and not rows:
                     rows.append([])
-                span = child.attributes.get("colspan") or "1"
-                rows[-1].append(_trimmed(_lines(child)))
-                rows[-1].extend([] for _ in range(min(int(span), 100) - 1 if span.isdecimal() else 0))
+                row, last = rows[-1], len(rows) - 2 + _span(child, "rowspan")
+                while taken.get(len(row), -1) >= len(rows) - 1:
+                    row.append([])
+                if last >= len(rows):
+                    taken.update((len(row) + i, last) for i in range(_span(child, "colspan")))
+                row.append(_trimmed(_lines(child)))
+                row.extend([] for _ in range(_span(child, "colspan") - 1))
             else:
                 if child.tag == "tr":
                     rows.append([])
@@ -217,6 +237,7 @@ def _table(table: Element) -> list[str]:
     walk(table)
     width = [0] * max(map(len, rows), default=0)
     for row in rows:
+        row[:-1] = map(_wrapped, row[:-1])
         for i, cell in enumerate(row):
             width[i] = min(WIDEST, max([width[i], *map(len, cell)]))
     out = _lines(outside)

@@ -88,7 +88,7 @@ def derive(record: bytes | None) -> list[dict]:
     if not version.startswith("WARC/") or (field(source, "WARC-Type") or "").lower() != "response" or not field(source, "WARC-Record-ID"):
         return []
     length = field(source, "Content-Length") or ""
-    status, http, payload = parse_headers(block[:int(length)] if length.isdecimal() else block)
+    status, http, payload = parse_headers(block[:int(length)] if re.fullmatch("[0-9]{1,18}", length) else block)
     digest = field(source, "WARC-Payload-Digest") or sha1(payload)
     told = [("source-status", status), ("source-payload-digest", digest), ("source-block-digest", field(source, "WARC-Block-Digest")),
             *((f"source-header-{n.lower()}", v) for n, v in http)]
