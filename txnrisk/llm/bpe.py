@@ -19,6 +19,7 @@ their content, and a block whose words are missing stops the job.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import zlib
 from collections import defaultdict
@@ -135,6 +136,8 @@ def _words(buckets: int, size: int):
 
 def _encode(tokenizer_json):
     def run(batches):
+        # A task has one core; threads of the tokenizer would only hold memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer, known = Tokenizer.from_str(tokenizer_json.value), {}
@@ -144,8 +147,10 @@ def _encode(tokenizer_json):
             for row in batch.to_pylist():
                 words = _unpack_texts(row["lengths"], row["letters"])
                 new = [w for w in words if w not in known]
-                for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                    known[word] = ",".join(map(str, found.ids))
+                for at in range(0, len(new), 1000):
+                    some = new[at:at + 1000]
+                    for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                        known[word] = ",".join(map(str, found.ids))
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([row["block"]], pa.int64()), "numbers": pa.array([row["numbers"]], pa.binary()),
                     "ids": pa.array([zlib.compress(";".join([known[w] for w in words]).encode(), 1)], pa.binary())})
