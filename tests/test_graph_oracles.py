@@ -6,11 +6,15 @@ from tests.compare import assert_same, rows_of
 from tests.conftest import duck, sf_dir
 from txnrisk.plans import graph_jobs as GJ
 from txnrisk.plans import graph_sql as Q
+from txnrisk.plans import ledger_jobs as LJ
 from txnrisk.plans import model_jobs as MJ
 from txnrisk.plans import pipeline as PL
 from txnrisk.streaming import jobs as SJ
 
 CASES = {
+    "flag_reasons": (MJ.flag_reasons, Q.FLAG_REASONS_SQL),
+    "scoring_drift": (MJ.scoring_drift, Q.SCORING_DRIFT_SQL),
+    "round_trip_money": (LJ.round_trip_money, Q.ROUND_TRIP_MONEY_SQL),
     "flagged_account_dossier": (MJ.flagged_account_dossier, Q.FLAGGED_ACCOUNT_DOSSIER_SQL),
     "graph_seeds": (GJ.graph_seeds, Q.GRAPH_SEEDS_SQL),
     "embedding_targets": (GJ.embedding_targets, Q.EMBEDDING_TARGETS_SQL),

@@ -66,6 +66,8 @@ class RiskConfig:
     structuring_senders: int = 5
     # Money sent on within so many days of its receipt passes through fast.
     fast_days: int = 2
+    # Money that returns to its sender through two other accounts does so within so many days.
+    round_trip_days: int = 7
     # PageRank: share of the rank that follows transfers, passes between two checks, and the growth to stop at.
     pagerank_damping: float = 0.85
     pagerank_passes: int = 6

@@ -164,3 +164,35 @@ SELECT f.acct, s.partner, count(*) FILTER (WHERE sent = 1) AS sent_cnt, count(*)
   min(txn_date) AS first_day, max(txn_date) AS last_day, coalesce(s.partner IN (SELECT acct FROM alerts), false) AS partner_alerted,
   coalesce(s.partner IN (SELECT acct FROM flagged), false) AS partner_flagged
 FROM flagged f LEFT JOIN sides s USING (acct) GROUP BY f.acct, s.partner"""
+
+# ---------------------------------------------------------------- comparisons between accounts, and round trips
+
+FLAG_REASONS_SQL = f"""WITH core AS ({ACCOUNT_FEATURE_CORE_SQL}), flags AS ({FLAG_ACCOUNTS_SQL}),
+long AS (SELECT acct, feature, value, round_even(value, 6) AS r
+  FROM (UNPIVOT (SELECT acct, COLUMNS(* EXCLUDE (acct, label))::DOUBLE FROM core) ON COLUMNS(* EXCLUDE acct) INTO NAME feature VALUE value)),
+shares AS (SELECT *, (rank() OVER (PARTITION BY feature ORDER BY r) - 1) / (SELECT count(*) FROM core) AS below,
+  (rank() OVER (PARTITION BY feature ORDER BY r DESC) - 1) / (SELECT count(*) FROM core) AS above FROM long)
+SELECT acct, CAST(row_number() OVER (PARTITION BY acct ORDER BY greatest(below, above) DESC, feature) AS INT) AS rank, feature, value,
+  CASE WHEN below >= above THEN 'high' ELSE 'low' END AS direction, greatest(below, above) AS rarity
+FROM shares WHERE acct IN (SELECT acct FROM flags WHERE label = 1) QUALIFY rank <= 5"""
+
+SCORING_DRIFT_SQL = f"""WITH core AS ({ACCOUNT_FEATURE_CORE_SQL}),
+learn AS (SELECT feature, value, round_even(value, 6) AS r
+  FROM (UNPIVOT (SELECT acct, COLUMNS(* EXCLUDE (acct, label))::DOUBLE FROM core) ON COLUMNS(* EXCLUDE acct) INTO NAME feature VALUE value)),
+score AS (SELECT feature, value, round_even(value, 6) AS r
+  FROM (UNPIVOT (SELECT acct, coalesce(COLUMNS(* EXCLUDE (acct, label))::DOUBLE, 0) FROM (SELECT DISTINCT acct FROM score_list) LEFT JOIN core USING (acct))
+    ON COLUMNS(* EXCLUDE acct) INTO NAME feature VALUE value)),
+points AS (SELECT feature, r, sum(l) AS l, sum(s) AS s FROM (
+  SELECT feature, r, 1 AS l, 0 AS s FROM learn UNION ALL SELECT feature, r, 0, 1 FROM score) GROUP BY ALL),
+shares AS (SELECT feature, sum(l) OVER w / sum(l) OVER (PARTITION BY feature) AS l, sum(s) OVER w / sum(s) OVER (PARTITION BY feature) AS s
+  FROM points WINDOW w AS (PARTITION BY feature ORDER BY r))
+SELECT feature, (SELECT avg(value) FROM learn x WHERE x.feature = shares.feature) AS learn_mean,
+  (SELECT avg(value) FROM score x WHERE x.feature = shares.feature) AS score_mean, max(abs(l - s)) AS distance FROM shares GROUP BY feature"""
+
+ROUND_TRIP_MONEY_SQL = f"""WITH {CUTOFFS_CTE},
+t AS (SELECT DISTINCT from_acct AS a, to_acct AS b, txn_date AS day, txn_amt * ({RATE_SQL}) AS ntd FROM allowed
+  WHERE from_acct <> to_acct AND txn_date IS NOT NULL AND txn_amt * ({RATE_SQL}) > 0 AND isfinite(txn_amt))
+SELECT x.a AS origin, y.a AS via_1, z.a AS via_2, min(x.day) AS first_day, min(z.day - x.day) AS fastest_days, max(least(x.ntd, y.ntd, z.ntd)) AS returned_ntd,
+  CAST((x.a IN (SELECT acct FROM alerts))::INT + (y.a IN (SELECT acct FROM alerts))::INT + (z.a IN (SELECT acct FROM alerts))::INT AS INT) AS alerted
+FROM t x JOIN t y ON y.a = x.b AND y.day BETWEEN x.day AND x.day + 7 AND y.b <> x.a
+JOIN t z ON z.a = y.b AND z.b = x.a AND z.day BETWEEN y.day AND x.day + 7 GROUP BY ALL"""

@@ -17,6 +17,7 @@ from txnrisk.operators import features as FE
 from txnrisk.operators import pairs as P
 from txnrisk.operators import profiles as PR
 from txnrisk.operators.centrality import pagerank
+from txnrisk.operators.cycles import round_trips
 from txnrisk.operators.flows import pass_through
 from txnrisk.session import keep, staged_table
 from txnrisk.sources.tables import Inputs, load_inputs
@@ -270,6 +271,17 @@ def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.label_accounts(pass_through(C.complete_transfers(_allowed(i))), i.alerts)
 
 
+def round_trip_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money that returns to its sender through two other accounts within a week, and how many of the three were alerted."""
+    i = load_inputs(spark, data_dir)
+    trips = round_trips(C.complete_transfers(_allowed(i)))
+    known = C.alerted_accounts(i.alerts)
+    for place in ("origin", "via_1", "via_2"):
+        trips = trips.join(known.select(F.col("acct").alias(place), F.lit(1).alias(f"{place}_known")), place, "left")
+    alerted = sum(F.coalesce(f"{place}_known", F.lit(0)) for place in ("origin", "via_1", "via_2"))
+    return trips.select("origin", "via_1", "via_2", "first_day", "fastest_days", "returned_ntd", alerted.cast("int").alias("alerted"))
+
+
 def account_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every account in the network of allowed transfers."""
     allowed = keep(_allowed(load_inputs(spark, data_dir)))

@@ -22,6 +22,8 @@ from txnrisk.operators import features as FE
 from txnrisk.operators import model as M
 from txnrisk.operators import profiles as PR
 from txnrisk.operators import thresholds as T
+from txnrisk.operators.comparison import feature_distances, unusual_features
+from txnrisk.plans.ledger_jobs import account_feature_core
 from txnrisk.session import keep
 from txnrisk.sources.tables import Inputs, load_inputs
 
@@ -128,6 +130,21 @@ def flagged_account_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
         "acct", "partner", "sent_cnt", "received_cnt", "sent_ntd", "received_ntd", "first_day", "last_day", "partner_alerted", "partner_flagged")
 
 
+def flag_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features in which each flagged account differs most from all other accounts."""
+    core = account_feature_core(spark, data_dir)
+    scores = keep(_standin_scores(load_inputs(spark, data_dir), core))
+    flags = T.flag_accounts(scores, _choose(spark, _standin_validation(core), scores, DEFAULT_CONFIG))
+    return unusual_features(core, flags.where("label = 1"), FE.core_feature_names())
+
+
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the accounts to score lie from those that the classifier learns from, feature by feature."""
+    core = account_feature_core(spark, data_dir)
+    scored = score_list_features(load_inputs(spark, data_dir).score_list.dropDuplicates(["acct"]), core)
+    return feature_distances(core, keep(scored), FE.core_feature_names())
+
+
 # ---------------------------------------------------------------- classifier
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
