@@ -3,6 +3,7 @@
 import pytest
 
 from tests.conftest import sf_dir
+from txnrisk.operators import pairs as P
 from txnrisk.plans import ledger_jobs as J
 
 
@@ -22,6 +23,17 @@ def test_approx_partner_counts(spark, folder):
     assert sum(rel) / len(rel) <= 0.02
 
 
+def test_sketches_of_days_merge(spark):
+    # 3,000 senders pay one account on each of two days; 1,000 of them on both.  One has an empty name.
+    rows = spark.range(6000).selectExpr("if(id = 0, '', cast(id % 5000 AS string)) AS from_acct", "'hub' AS to_acct", "cast(id div 3000 AS int) AS txn_date")
+    days = P.partner_sketches(rows, "txn_date")
+    by_day = {r.txn_date: r.approx_partners for r in P.approx_partner_counts(days).where("acct = 'hub'").collect()}
+    assert by_day == {0: pytest.approx(3000, rel=0.03), 1: pytest.approx(3000, rel=0.03)}
+    merged = {(r.acct, r.side): r.approx_partners for r in P.approx_partner_counts(P.merged_sketches(days.union(days))).collect()}
+    assert merged.pop(("hub", "to")) == pytest.approx(5001, rel=0.03)
+    assert len(merged) == 5001 and set(merged.values()) == {1}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_account_count(spark, folder):
     from pyspark.sql import functions as F

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators import pairs as P
@@ -30,6 +31,14 @@ def core_feature_names(cfg: RiskConfig = DEFAULT_CONFIG) -> list[str]:
     return names + ["net_amt", "io_ratio"]
 
 
+def zero_filled(features: DataFrame, columns: list[str]) -> DataFrame:
+    """Nulls become zeros, and empty lists in columns of counts; what the columns say about themselves is kept."""
+    def fill(field):
+        zero = F.array() if isinstance(field.dataType, ArrayType) else F.lit(0)
+        return F.coalesce(field.name, zero.cast(field.dataType)).alias(field.name, metadata=field.metadata)
+    return features.select(*[fill(f) if f.name in columns else f.name for f in features.schema])
+
+
 def net_flow_columns(sent: str = "from_amt_sum", received: str = "to_amt_sum") -> dict:
     return {
         "net_amt": F.col(sent) - F.col(received),
@@ -48,13 +57,10 @@ def feature_table(allowed: DataFrame, alerts: DataFrame, cfg: RiskConfig = DEFAU
                   one_way_mode: str = "literal") -> DataFrame:
     """Labelled feature table: one row per account with an allowed transfer.
 
-    With ``vocabulary`` the per-value category counts are added (``{side}_{column}_{position}``).
+    With ``vocabulary`` the per-value category counts are added as the list ``category_counts``.
     """
     legs = PR.side_legs(allowed, cfg)
-    aggs = PR.wide_profile_columns(PR.BLOCK_ORDER, cfg, PR.value_codes(allowed))
-    if vocabulary:
-        aggs += PR.wide_category_columns(vocabulary)
-    profiles = legs.groupBy("acct").agg(*aggs)
+    profiles = legs.groupBy("acct").agg(*PR.wide_profile_columns(PR.BLOCK_ORDER, cfg, PR.value_codes(allowed)))
 
     directed = P.directed_pairs(P.pair_table(complete_transfers(allowed), cfg))
     partners = P.wide_partner_features(directed, one_way_mode)
@@ -64,11 +70,10 @@ def feature_table(allowed: DataFrame, alerts: DataFrame, cfg: RiskConfig = DEFAU
     feat = feat.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(partners.schema[c].dataType))
                              for c in partner_cols})
     feat = feat.withColumns(net_flow_columns())
-    feat = label_accounts(feat, alerts, cfg)
-    core = core_feature_names(cfg)
-    known = set(core) | {"acct", "label"}
-    extra = [c for c in feat.columns if c not in known]
-    return feat.select("acct", *core, "label", *extra)
+    feat = label_accounts(feat, alerts, cfg).select("acct", *core_feature_names(cfg), "label")
+    if vocabulary is None:
+        return feat
+    return zero_filled(feat.join(PR.category_lists(legs, vocabulary, cfg), "acct", "left"), ["category_counts"])
 
 
 def flow_summary(allowed: DataFrame, alerts: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -147,17 +147,29 @@ def top_partner_accounts(pairs: DataFrame, labels: DataFrame, k: int = 100) -> D
         "rank", "acct", "partners", F.coalesce("label", F.lit(0)).cast("int").alias("label"))
 
 
-def approx_partner_counts(complete: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct counterparties per account and side.
+#: Sketches have 2^14 registers, a standard error of 0.8 %; below about 2,000 partners they keep the hashes themselves.
+SKETCH_BITS = 14
 
-    One shuffle of fixed-size sketches per ``(acct, side)`` instead of a distinct over all pairs.
+
+def partner_sketches(complete: DataFrame, *by: str) -> DataFrame:
+    """``acct, side, *by, partners``: a sketch of the distinct counterparties, for example of each ``txn_date``.
+
+    Sketches of days can be stored and merged later, without reading their transfers again.  A sketch grows with
+    its partners up to a fixed size, so that accounts with few of them cost few bytes in the shuffle.
     """
     legs = F.explode(F.array(
         F.struct(F.col("from_acct").alias("acct"), F.lit("from").alias("side"), F.col("to_acct").alias("partner")),
         F.struct(F.col("to_acct").alias("acct"), F.lit("to").alias("side"), F.col("from_acct").alias("partner")),
     )).alias("leg")
-    return (
-        complete.select(legs).select("leg.*")
-        .groupBy("acct", "side")
-        .agg(F.approx_count_distinct("partner", rsd).cast("bigint").alias("approx_partners"))
-    )
+    return complete.select(legs, *by).select("leg.*", *by).groupBy("acct", "side", *by).agg(
+        F.hll_sketch_agg(F.xxhash64("partner"), SKETCH_BITS).alias("partners"))
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per account and side from those of any periods, which may overlap."""
+    return sketches.groupBy("acct", "side").agg(F.hll_union_agg("partners").alias("partners"))
+
+
+def approx_partner_counts(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct counterparties of every sketch."""
+    return sketches.withColumn("approx_partners", F.hll_sketch_estimate("partners")).drop("partners")

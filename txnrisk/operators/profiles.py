@@ -249,17 +249,22 @@ def side_category_counts(legs: DataFrame) -> DataFrame:
     )
 
 
-def category_feature_name(side: str, column: str, position: int) -> str:
-    """Named by the value's place in the vocabulary, since labels can differ only in case or hold dots."""
-    return f"{side}_{column}_{position}"
+def category_features(vocab: dict[str, list[str]]) -> list[tuple[str, str, str]]:
+    """``(side, column, value)`` of every category count, in the fixed order of the design matrix."""
+    return [(side, column, value) for side in SIDES for column in CATEGORY_COLUMNS for value in vocab.get(column, [])]
 
 
-def wide_category_columns(vocab: dict[str, list[str]]) -> list[Column]:
-    """Wide shape: one count column per side and vocabulary value (a pivot with fixed values)."""
-    out = []
-    for side in SIDES:
-        for column in CATEGORY_COLUMNS:
-            for position, value in enumerate(vocab.get(column, [])):
-                cond = (F.col("side") == side) & (F.col(column) == value)
-                out.append(F.count_if(cond).alias(category_feature_name(side, column, position)))
-    return out
+def category_lists(legs: DataFrame, vocab: dict[str, list[str]], cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``acct, category_counts``: the counts above zero of each account, as ``position, feature, cnt`` in order.
+
+    The work and the size of the table depend on the labels that an account uses, not on how many there are.  The
+    column's metadata names all features, so that the design matrix has the same columns wherever it is built.
+    """
+    spark, places = legs.sparkSession, category_features(vocab)
+    names = [f"{side}_{column}={value}" for side, column, value in places]
+    numbered = spark.createDataFrame([(*place, i, name) for i, (place, name) in enumerate(zip(places, names))],
+                                     "side string, column_name string, value string, position int, feature string")
+    numbered = F.broadcast(numbered) if len(names) <= cfg.broadcast_row_limit else numbered
+    entries = F.sort_array(F.collect_list(F.struct("position", "feature", "cnt")))
+    counts = side_category_counts(legs).join(numbered, ["side", "column_name", "value"])
+    return counts.groupBy("acct").agg(entries.alias("category_counts")).withMetadata("category_counts", {"features": names})

@@ -215,7 +215,7 @@ def top_partner_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.approx_partner_counts(C.complete_transfers(_allowed(load_inputs(spark, data_dir))))
+    return P.approx_partner_counts(P.partner_sketches(C.complete_transfers(_allowed(load_inputs(spark, data_dir)))))
 
 
 def approx_account_count(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:

@@ -48,9 +48,8 @@ def score_list_features(score_list: DataFrame, features: DataFrame, cfg: RiskCon
     wanted = F.broadcast(wanted) if n <= cfg.broadcast_row_limit else wanted
     rows = features.drop("label").join(wanted, "acct", "left_semi").withColumn("in_features", F.lit(True))
     cols = [c for c in rows.columns if c not in ("acct", "in_features")]
-    out = score_list.select("line_no", "acct").join(rows, "acct", "left")
-    fill = {c: F.coalesce(F.col(c), F.lit(0).cast(rows.schema[c].dataType)) for c in cols}
-    return out.withColumns(fill).withColumn("in_features", F.coalesce("in_features", F.lit(False))).select(
+    out = FE.zero_filled(score_list.select("line_no", "acct").join(rows, "acct", "left"), cols)
+    return out.withColumn("in_features", F.coalesce("in_features", F.lit(False))).select(
         "line_no", "acct", "in_features", *cols)
 
 

@@ -170,7 +170,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of the fitted boosted trees, with the tree count."""
     fit, _, _ = detection_stages(spark, data_dir, with_embeddings=False)
     imp = fit.model.featureImportances.toArray().tolist()
-    rows = [(i, c, float(v), fit.model.getNumTrees) for i, (c, v) in enumerate(zip(fit.columns, imp))]
+    rows = [(i, c, float(v), fit.model.getNumTrees) for i, (c, v) in enumerate(zip(M.feature_names(fit.design), imp))]
     return spark.createDataFrame(rows, "position int, feature string, importance double, trees int")
 
 
