@@ -68,7 +68,8 @@ def _round(c: Column, cfg: RiskConfig) -> Column:
 
 
 BITS_PER_WORD = 63
-MAX_CODED_VALUES = 4096
+#: Each row looks its code up in a list, once for every word of bits; beyond two words, sets of values cost less.
+MAX_CODED_VALUES = 2 * BITS_PER_WORD
 
 
 def value_codes(allowed: DataFrame) -> dict[str, list[str]]:
