@@ -62,6 +62,13 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stand-in scores
 
+def _standin_features(inputs: Inputs, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The labelled feature accounts with their shares of small transfers, and nothing else."""
+    legs = PR.side_legs(C.leakage_cutoff(inputs.transfers, inputs.alerts, cfg), cfg)
+    small = legs.groupBy("acct").agg(*PR.wide_profile_columns(("small",), cfg))
+    return C.label_accounts(small.select("acct", "from_small_ratio"), inputs.alerts, cfg)
+
+
 def _standin_validation(core: DataFrame) -> DataFrame:
     return core.select("acct", "label", F.col("from_small_ratio").alias("score"))
 
@@ -72,17 +79,17 @@ def _standin_scores(inputs: Inputs, core: DataFrame) -> DataFrame:
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = T.pr_curve(_standin_validation(feature_core(load_inputs(spark, data_dir))))
+    c = T.pr_curve(_standin_validation(_standin_features(load_inputs(spark, data_dir))))
     return c.select("thr", "tp", "fp", "precision", "recall", "f1")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     i = load_inputs(spark, data_dir)
-    return T.threshold_sweep(spark, _standin_scores(i, feature_core(i))).select("i", "t", "alerts")
+    return T.threshold_sweep(spark, _standin_scores(i, _standin_features(i))).select("i", "t", "alerts")
 
 
 def f1_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    curve = T.pr_curve(_standin_validation(feature_core(load_inputs(spark, data_dir))))
+    curve = T.pr_curve(_standin_validation(_standin_features(load_inputs(spark, data_dir))))
     return T.f1_at_threshold(spark, curve).select("i", "t", "f1")
 
 
@@ -93,9 +100,9 @@ def _choose(spark: SparkSession, validation: DataFrame, scores: DataFrame, cfg:
 
 
 def _standins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Stand-in validation rows and scoring-line scores from one persisted feature table."""
+    """Stand-in validation rows and scoring-line scores from one persisted table."""
     i = load_inputs(spark, data_dir)
-    core = keep(feature_core(i))
+    core = keep(_standin_features(i))
     return _standin_validation(core), keep(_standin_scores(i, core))
 
 
@@ -146,13 +153,16 @@ def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- classifier
 
+def _labelled_accounts(inputs: Inputs) -> DataFrame:
+    return C.label_accounts(C.account_universe(C.leakage_cutoff(inputs.transfers, inputs.alerts)), inputs.alerts)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.stratified_split(feature_core(load_inputs(spark, data_dir)).select("acct", "label"))
+    return M.stratified_split(_labelled_accounts(load_inputs(spark, data_dir)))
 
 
 def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = M.stratified_split(feature_core(load_inputs(spark, data_dir)).select("acct", "label"))
-    return M.class_weight(split)
+    return M.class_weight(stratified_split(spark, data_dir))
 
 
 @dataclass
