@@ -62,7 +62,7 @@ def spot_signatures(df: DataFrame, text: str, to: str) -> DataFrame:
 
 def length_partition(signatures: Column, similarity: float = 0.8) -> Column:
     """Similar sets lie in the same partition or in neighbouring ones."""
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / math.log(1 / similarity)).cast("int")
+    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / math.log(1 / similarity) + 1e-9).cast("int")
 
 
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
