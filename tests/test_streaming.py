@@ -101,3 +101,11 @@ def test_daily_volume_counts_every_late_row(spark):
     row.toPandas().astype({"txn_date": "int32"}).to_parquet(f"{src}/part-9.parquet")
     again = SJ.stream_daily_channel_volume(spark, f"{work}/in")
     assert sorted((r.txn_date, r.transfers) for r in again.collect()) == [(1, 2), (60, 1), (120, 1)]
+
+
+def test_many_files_arrive_in_few_batches(spark, tmp_path):
+    _split_copy(spark, sf_dir("sf0.001"), tmp_path / "in", parts=12)
+    got = SJ.watch_structuring(SJ.parquet_stream(spark, f"{tmp_path}/in", "transfers"), f"{tmp_path}/out").read()
+    assert_same(rows_of(got.select("acct", "txn_date", "found.senders", "found.transfers", "found.ntd_sum")),
+                duck(sf_dir("sf0.001")).execute(STREAM_STRUCTURING_ALERTS_SQL).fetchall())
+    assert len([f for f in os.listdir(f"{tmp_path}/out/_checkpoint/commits") if f.isdigit()]) == 4

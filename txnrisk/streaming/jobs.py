@@ -28,11 +28,16 @@ from txnrisk.sources.tables import typed_alerts, typed_ledger
 from txnrisk.streaming.keyed import KeyedTable
 
 
-def parquet_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream ``{folder}/{name}.parquet*``, files or folders of part files, in arrival order."""
+def parquet_stream(spark: SparkSession, folder: str, name: str, batches: int = 4) -> DataFrame:
+    """Stream ``{folder}/{name}.parquet*``, files or folders of part files, in arrival order.
+
+    The files are dealt to ``batches`` micro-batches at most.  A batch writes the rows that it changes anew,
+    so one batch a file would make the work grow with the square of the number of files.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet*"
-    return (spark.readStream.schema(spark.read.parquet(path).schema)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
+    there = spark.read.parquet(path)
+    return (spark.readStream.schema(there.schema)
+            .option("maxFilesPerTrigger", max(1, -(-len(there.inputFiles()) // batches))).parquet(path))
 
 
 def normalised(transfers: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
