@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import duck, sf_dir
+from txnrisk.operators import centrality
 from txnrisk.operators.centrality import pagerank
 from txnrisk.operators.flows import pass_through
 from txnrisk.plans.ledger_jobs import account_pagerank, pass_through_accounts
@@ -78,3 +79,14 @@ def test_jobs_over_the_ledger(spark):
     assert sum(got.values()) == pytest.approx(1) and max(abs(got[a] / want[a] - 1) for a in want) < 1e-3
     rows = pass_through_accounts(spark, d).collect()
     assert rows and all(0 <= r.fast_ntd <= r.passed_ntd <= r.received_ntd for r in rows) and {r.label for r in rows} == {0, 1}
+
+
+def test_ranks_are_passed_on_by_number(spark, monkeypatch):
+    """Long account names would make every pass move and store many times as much."""
+    seen = []
+    monkeypatch.setattr(centrality, "_sums", lambda values, sums=centrality._sums: seen.append(dict(values.dtypes)["acct"]) or sums(values))
+    names = [letter * 64 for letter in "ABC"]
+    edges = [(names["ABC".index(a)], names["ABC".index(b)]) for a, b in ("AB", "AB", "BA", "CA")]
+    got = pagerank(spark.createDataFrame([(a,) for a in names], "acct string"), spark.createDataFrame(edges, "from_acct string, to_acct string"))
+    assert {r.acct: pytest.approx(r.pagerank, rel=1e-3) for r in got.collect()} == dense(names, edges)
+    assert set(seen) == {"bigint"}

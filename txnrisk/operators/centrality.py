@@ -6,6 +6,8 @@ pass on)`` and divides by the sum at the end.
 
 Accounts that receive nothing have the value 1 from the start, and accounts that send nothing change no
 other value.  Only the accounts between them take part in the iteration.
+
+The passes work on numbers instead of account names, so that what they move and leave on disk stays small.
 """
 
 from __future__ import annotations
@@ -35,7 +37,10 @@ def pagerank(accounts: DataFrame, transfers: DataFrame, cfg: RiskConfig = DEFAUL
     """
     work_dir(accounts.sparkSession)
     damping, passes = cfg.pagerank_damping, cfg.pagerank_passes
-    edges = transfers.groupBy(F.col("from_acct").alias("src"), F.col("to_acct").alias("dst")).agg(F.count(F.lit(1)).alias("n"))
+    names = accounts.select(F.col("acct").alias("name"), F.monotonically_increasing_id().alias("acct")).checkpoint()
+    end = lambda name, number: names.select(F.col("name").alias(name), F.col("acct").alias(number))
+    edges = transfers.select("from_acct", "to_acct").join(end("from_acct", "src"), "from_acct").join(end("to_acct", "dst"), "to_acct")
+    edges = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     sent = edges.groupBy("src").agg(F.sum("n").alias("out"))
     shares = edges.join(sent, "src").select("src", "dst", (damping * F.col("n") / F.col("out")).alias("share")).checkpoint()
 
@@ -57,6 +62,6 @@ def pagerank(accounts: DataFrame, transfers: DataFrame, cfg: RiskConfig = DEFAUL
         values = now
     inner.unpersist()
 
-    ranks = _sums(accounts.select("acct", F.lit(1.0).alias("value")).union(_passed_on(shares, first.union(values)))).checkpoint()
+    ranks = _sums(names.select("acct", F.lit(1.0).alias("value")).union(_passed_on(shares, first.union(values)))).checkpoint()
     total = ranks.agg(F.sum("value")).first()[0]
-    return ranks.select("acct", (F.col("value") / F.lit(total or 1.0)).alias("pagerank"))
+    return names.join(ranks, "acct").select(F.col("name").alias("acct"), (F.col("value") / F.lit(total or 1.0)).alias("pagerank"))
