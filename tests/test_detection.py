@@ -75,3 +75,10 @@ def test_embeddings_are_compared_on_the_same_accounts(spark):
     plain, wide = pipeline.detect_accounts_quality(spark, sf_dir("sf0.001"), CFG).orderBy("feature_set").collect()
     assert (plain.feature_set, wide.feature_set) == ("plain", "with_embeddings")
     assert plain[1:4] == wide[1:4] and plain.val_rows > 0 and 0 <= plain.pr_auc <= 1
+
+
+def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(model_jobs.M, "train_classifier", lambda train, cfg: train.rdd.getNumPartitions())
+    rows = spark.range(60_000).selectExpr("cast(id AS string) AS acct", "cast(id % 10 = 0 AS int) AS label", "false AS is_validation")
+    design = rows.select("acct", "label")
+    assert model_jobs.fit_rows(design, rows, model_jobs.M.class_weight(rows), CFG) == 3
