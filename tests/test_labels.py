@@ -15,6 +15,7 @@ def test_any_number_and_spelling_of_labels(spark):
     assert vocabulary["channel_type"] == sorted(labels)
     alerts = typed_alerts(spark.createDataFrame([], "acct string, event_date int, line_no long"))
     row = {r.acct: r for r in FE.feature_table(ledger, alerts, vocabulary=vocabulary).collect()}["a"]
-    assert [row[f"from_channel_type_{i}"] for i in range(len(labels))] == [1] * len(labels)
+    counts = {x.feature: x.cnt for x in row.category_counts}
+    assert [counts[f"from_channel_type={x}"] for x in labels] == [1] * len(labels)
     edges = ledger.withColumnRenamed("txn_amt", "txn_amt_ntd")
     assert {len(r.edge_attr) for r in G.edge_attributes(edges, vocabulary["channel_type"]).collect()} == {len(labels) + 1}
