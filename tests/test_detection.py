@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,15 @@ def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
     rows = spark.range(60_000).selectExpr("cast(id AS string) AS acct", "cast(id % 10 = 0 AS int) AS label", "false AS is_validation")
     design = rows.select("acct", "label")
     assert model_jobs.fit_rows(design, rows, model_jobs.M.class_weight(rows), CFG) == 3
+
+
+def test_compared_detectors_are_fitted_at_the_same_time(spark, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def stages(spark, data_dir, cfg, with_embeddings):
+        both.wait()  # breaks if one waits for the other to end
+        return None, spark.createDataFrame([(1, 0.9), (0, 0.1)], "label int, score double"), None
+
+    monkeypatch.setattr(pipeline, "detection_features", lambda *_: None)
+    monkeypatch.setattr(pipeline, "detection_stages", stages)
+    assert [r.feature_set for r in pipeline.detect_accounts_quality(spark, "", CFG).collect()] == ["plain", "with_embeddings"]
