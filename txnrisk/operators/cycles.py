@@ -35,21 +35,28 @@ def round_trips(complete: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFr
     work_dir(complete.sparkSession)
     moved = complete.select("from_acct", "to_acct", F.col("txn_date").alias("day"), ntd_amount("txn_amt", "currency_type", cfg).alias("ntd"))
     moved = moved.where((F.col("from_acct") != F.col("to_acct")) & F.col("day").isNotNull() & (F.col("ntd") > 0) & (F.col("ntd") < float("inf")))
-    daily = moved.groupBy("from_acct", "to_acct", "day").agg(F.max("ntd").alias("ntd"))
-    legs = daily.groupBy("from_acct", "to_acct").agg(F.sort_array(F.collect_list(F.struct("day", "ntd"))).alias("days"))
-
-    partners = legs.select(F.explode(F.array("from_acct", "to_acct")).alias("acct")).groupBy("acct").agg(F.count("*").alias("n"))
-    size = lambda side: partners.select(F.col("acct").alias(f"{side}_acct"), F.col("n").alias(f"{side}_n"))
-    legs = legs.join(size("from"), "from_acct").join(size("to"), "to_acct").checkpoint()
-    sender_is_least = F.struct("from_n", "from_acct") < F.struct("to_n", "to_acct")
-    out = legs.where(sender_is_least).select(F.col("from_acct").alias("a"), F.col("to_acct").alias("b"), F.col("days").alias("ab"))
-    back = legs.where(~sender_is_least).select(F.col("to_acct").alias("a"), F.col("from_acct").alias("c"), F.col("days").alias("ca"))
-    closing = legs.select(F.col("from_acct").alias("b"), F.col("to_acct").alias("c"), F.col("days").alias("bc"))
-    rings = out.join(back, "a").where("b <> c").join(closing, ["b", "c"])
+    daily = moved.repartition("from_acct", "to_acct").groupBy("from_acct", "to_acct", "day").agg(F.max("ntd").alias("ntd"))
+    legs = daily.groupBy("from_acct", "to_acct").agg(F.sort_array(F.collect_list(F.struct("day", "ntd"))).alias("days")).checkpoint()
+
+    # Accounts have numbers until the round trips are found, as names are long.
+    accounts = legs.select(F.explode(F.array("from_acct", "to_acct")).alias("acct")).groupBy("acct").agg(F.count("*").alias("n"))
+    accounts = accounts.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    end = lambda side: accounts.select(F.col("acct").alias(f"{side}_acct"), F.struct("n", "number").alias(side))
+    legs = legs.join(end("from"), "from_acct").join(end("to"), "to_acct").select("from", "to", "days").checkpoint()
+    sender_is_least = F.col("from") < F.col("to")
+    out = legs.where(sender_is_least).select(F.col("from.number").alias("a"), F.col("to.number").alias("b"), F.col("days").alias("ab"))
+    back = legs.where(~sender_is_least).select(F.col("to.number").alias("a"), F.col("from.number").alias("c"), F.col("days").alias("ca"))
+    closing = legs.select(F.col("from.number").alias("b"), F.col("to.number").alias("c"), F.col("days").alias("bc"))
+    # Two legs that are never close in time are in no trip, whatever the third.
+    close = F.exists("ab", lambda x: F.exists("ca", lambda y: F.abs(x["day"] - y["day"]) <= cfg.round_trip_days))
+    rings = out.join(back, "a").where((F.col("b") != F.col("c")) & close).join(closing, ["b", "c"])
 
     turn = lambda x, y, z, xy, yz, zx: F.struct(F.col(x).alias("origin"), F.col(y).alias("via_1"), F.col(z).alias("via_2"),
                                                 _trips(F.col(xy), F.col(yz), F.col(zx), cfg.round_trip_days).alias("trips"))
     turns = rings.select(F.explode(F.array(turn("a", "b", "c", "ab", "bc", "ca"), turn("b", "c", "a", "bc", "ca", "ab"),
                                            turn("c", "a", "b", "ca", "ab", "bc"))).alias("t")).select("t.*").where(F.size("trips") > 0)
-    return turns.select("origin", "via_1", "via_2", F.array_min("trips.start").alias("first_day"), F.array_min("trips.days").alias("fastest_days"),
-                        F.array_max("trips.ntd").alias("returned_ntd"))
+    trips = turns.select("origin", "via_1", "via_2", F.array_min("trips.start").alias("first_day"), F.array_min("trips.days").alias("fastest_days"),
+                         F.array_max("trips.ntd").alias("returned_ntd"))
+    for place in ("origin", "via_1", "via_2"):
+        trips = trips.withColumnRenamed(place, "number").join(accounts.select("number", F.col("acct").alias(place)), "number").drop("number")
+    return trips.select("origin", "via_1", "via_2", "first_day", "fastest_days", "returned_ntd")
